@@ -16,6 +16,14 @@ Layout:
 - ``tickwise.streaming``: continuous jobs with checkpoints, watermarks and state.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Python functions shipped to executors (pandas UDFs, mapInPandas) travel with their code,
+# so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

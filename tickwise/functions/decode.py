@@ -40,6 +40,9 @@ PRICE_LIMIT = 1e16
 # Exact decimal type for price sums: 16 integer digits and 10 decimal places.
 EXACT_DECIMAL = "decimal(27,10)"
 
+# Widest decimal with the same scale, for sums of sums.
+WIDE_DECIMAL = "decimal(38,10)"
+
 
 def _full(pattern: str) -> str:
     # \z is the absolute end of input; $ would also match before a final line break.

@@ -40,9 +40,12 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull())
 
 
-def decode_ticks(messages: DataFrame, payload_time: bool = True) -> DataFrame:
-    """Accepted ticks with their message position; repeated messages stay repeated."""
-    return accepted(decode_messages(messages, payload_time)).select(*DECODED_TICK_COLUMNS)
+def decode_ticks(messages: DataFrame, payload_time: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted ticks with their message position; repeated messages stay repeated.
+
+    ``keep`` names further message columns to carry along, such as ``timestamp``.
+    """
+    return accepted(decode_messages(messages, payload_time)).select(*DECODED_TICK_COLUMNS, *keep)
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:

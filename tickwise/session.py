@@ -7,6 +7,7 @@ folder, named by ``spark.checkpoint.dir``. That folder must be reachable from ev
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,10 +47,18 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when none is set."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without one (a single machine, as in tests) gets a fresh temporary
+    folder; on a cluster an unset folder is an error, since a machine-local folder would
+    lose work with its executor.
+    """
     root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             f"{CHECKPOINT_DIR_KEY} is not set: name a folder shared by all executors "
