@@ -1,0 +1,151 @@
+"""Custom stateful stream operators, built on ``applyInPandasWithState``.
+
+State lives in Spark's state store and is checkpointed with the query, so a restart
+continues with the same state. A key's rows reach its function as an iterator of Arrow
+batches, and the functions here fold batch by batch: a hot key costs time in one task but
+no more memory than a quiet one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, interval_seconds
+from tickwise.schemas import TICK_COLUMNS, TICK_SCHEMA
+
+FIRST_COPY_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        *TICK_SCHEMA.fields,
+    ]
+)
+
+
+def first_copies(ticks: DataFrame) -> DataFrame:
+    """Streaming removal of repeated ticks, keeping each tick's first copy.
+
+    Copies agree on symbol (null equal to null), time and all five bar fields. The first
+    copy has the earliest arrival time, then the smaller partition, then offset; later
+    batches bring later arrivals, so a key seen before emits nothing again. State is one
+    flag per distinct tick; a large deployment should use the RocksDB state store.
+    """
+    order = ["timestamp", "partition", "offset"]
+    out_cols = [f.name for f in FIRST_COPY_SCHEMA.fields]
+
+    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = None
+        for batch in batches:
+            head = batch.sort_values(order, kind="stable").iloc[:1]
+            if best is None or tuple(head[order].iloc[0]) < tuple(best[order].iloc[0]):
+                best = head
+        if state.exists or best is None:
+            return
+        state.update((True,))
+        yield best[out_cols]
+
+    return ticks.groupBy(*TICK_COLUMNS).applyInPandasWithState(
+        keep_first, FIRST_COPY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+IDLE_OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("avg_close", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+# Per symbol: next window start to emit (micros; null before the first tick) and the open
+# windows' exact close sums (decimal text) and counts.
+IDLE_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("next_start", T.LongType()),
+        T.StructField("starts", T.ArrayType(T.LongType())),
+        T.StructField("sums", T.ArrayType(T.StringType())),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def moving_average_with_idle(
+    ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE, watermark: str = "1 minute"
+) -> DataFrame:
+    """Streaming moving average in which a symbol, once seen, reports every later window.
+
+    A symbol's windows start at the first window holding its first tick. Whenever the
+    watermark passes a window's end the window is emitted, with ``n = 0`` and a null
+    average when the symbol was quiet; an event-time timeout at the next window's end wakes
+    the symbol up even when it has no new ticks. A tick later than the watermark for one
+    of its windows is left out of that window only.
+    """
+    size_us = interval_seconds(size) * 1_000_000
+    slide_us = interval_seconds(slide) * 1_000_000
+    windows_per_tick = size_us // slide_us
+
+    def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        symbol = key[0]
+        if state.exists:
+            next_start, starts, sums, counts = state.get
+            open_windows = {s: (Decimal(v), c) for s, v, c in zip(starts, sums, counts)}
+        else:
+            next_start, open_windows = None, {}
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if not state.hasTimedOut:
+            for batch in batches:
+                ts = batch["ts"].astype("int64").to_numpy() // 1000
+                close = batch["close"].to_numpy()
+                last_start = ts - np.mod(ts, slide_us)
+                if next_start is None and len(ts):
+                    next_start = int(last_start.min()) - (windows_per_tick - 1) * slide_us
+                for k in range(windows_per_tick):
+                    start = last_start - k * slide_us
+                    live = start + size_us > watermark_us
+                    frame = pd.DataFrame({"start": start[live], "close": close[live]})
+                    for s, group in frame.groupby("start"):
+                        total = sum((Decimal(repr(float(x))) for x in group["close"]), Decimal(0))
+                        old_sum, old_n = open_windows.get(int(s), (Decimal(0), 0))
+                        open_windows[int(s)] = (old_sum + total, old_n + len(group))
+        if next_start is None:
+            return
+        rows = []
+        while next_start + size_us <= watermark_us:
+            total, n = open_windows.pop(next_start, (Decimal(0), 0))
+            rows.append((next_start, next_start + size_us, symbol, float(total) / n if n else None, n))
+            next_start += slide_us
+        open_windows = {s: v for s, v in open_windows.items() if s >= next_start}
+        state.update(
+            (
+                next_start,
+                list(open_windows),
+                [str(v[0]) for v in open_windows.values()],
+                [v[1] for v in open_windows.values()],
+            )
+        )
+        state.setTimeoutTimestamp(max(next_start + size_us, watermark_us + 1000) // 1000)
+        if rows:
+            out = pd.DataFrame(rows, columns=["window_start", "window_end", "symbol", "avg_close", "n"])
+            for col in ("window_start", "window_end"):
+                out[col] = pd.to_datetime(out[col], unit="us", utc=True)
+            yield out
+
+    return (
+        ticks.withWatermark("ts", watermark)
+        .select("symbol", "ts", "close")
+        .groupBy("symbol")
+        .applyInPandasWithState(
+            advance, IDLE_OUTPUT_SCHEMA, IDLE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
