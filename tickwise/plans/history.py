@@ -18,6 +18,7 @@ from tickwise.operators.decoding import (
     decode_file_lines,
     decode_messages,
 )
+from tickwise.plans.reference_sql import decode_sql, payload_instant, with_ticks
 from tickwise.schemas import LINE_KEY, MESSAGE_KEY, TICK_COLUMNS, TICK_SCHEMA
 from tickwise.session import run_folder
 from tickwise.sources import store
@@ -98,10 +99,10 @@ EXPORT_SCHEMA = T.StructType(
 def export_by_date(ticks: DataFrame, path: str) -> None:
     """Write ticks under one folder per UTC trade date, replacing only the dates present.
 
-    Rows are clustered by date before writing, so each task writes few files per date.
+    Each task writes the dates it holds; no shuffle gathers a whole date into one task.
     """
     dated = ticks.withColumn("trade_date", F.to_date("ts"))
-    store.overwrite_partitions(dated.repartition("trade_date"), path, ("trade_date",))
+    store.overwrite_partitions(dated, path, ("trade_date",))
 
 
 def ticks_partitioned_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -151,7 +152,7 @@ def unified_tick_history(spark: SparkSession, folder: str, output: str | None =
     """One deduplicated history from archive, topic and files, written as a table."""
     output = output or run_folder(spark, "unified_tick_history")
     history = unify(source_ticks(spark, folder)).withColumn("trade_date", F.to_date("ts"))
-    store.write_new(history.repartition("trade_date"), output, ("trade_date",))
+    store.write_new(history, output, ("trade_date",))
     return spark.read.parquet(output).select(*TICK_COLUMNS, "sources", "copies")
 
 
@@ -167,3 +168,55 @@ def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("_in_topic") & F.col("_in_files"), 1)).alias("both"),
     )
     return hours
+
+
+# Reference statements (DuckDB) of the jobs above, over the same tables.
+
+CLEANED_LINE_SQL = r"""regexp_replace(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), '^\s+|\s+$', '', 'g')"""
+FILE_DECODED_CTES = f"""file_decoded AS (
+  SELECT *, CASE WHEN reason_without_time IS NULL AND ts IS NULL THEN 'bad_time' ELSE reason_without_time END AS reason
+  FROM ({decode_sql('clean', f"(SELECT path, line_no, {CLEANED_LINE_SQL} AS clean FROM tick_file_lines)", 'path, line_no')})
+  WHERE length(clean) > 0 OR clean IS NULL
+),
+file_ticks AS (SELECT path, line_no, symbol, ts, "open", high, low, "close", volume FROM file_decoded WHERE reason IS NULL)"""
+ARCHIVE_DECODED_CTES = f"""archive_decoded AS (
+  SELECT symbol, {payload_instant('"timestamp"')} AS ts,
+    coalesce(CAST(priceData."open" AS DOUBLE), 0.0) AS "open", coalesce(CAST(priceData.high AS DOUBLE), 0.0) AS high,
+    coalesce(CAST(priceData.low AS DOUBLE), 0.0) AS low, coalesce(CAST(priceData."close" AS DOUBLE), 0.0) AS "close",
+    coalesce(CAST(priceData.volume AS DOUBLE), 0.0) AS volume, priceData IS NULL AS no_price
+  FROM price_archive
+),
+archive_ticks AS (SELECT symbol, ts, "open", high, low, "close", volume FROM archive_decoded WHERE ts IS NOT NULL AND NOT no_price)"""
+TICK_COLUMNS_SQL = 'symbol, ts, "open", high, low, "close", volume'
+SOURCE_TICKS_CTE = f"""tagged AS (
+  SELECT {TICK_COLUMNS_SQL}, 'archive' AS source FROM archive_ticks
+  UNION ALL SELECT {TICK_COLUMNS_SQL}, 'topic' FROM ticks
+  UNION ALL SELECT {TICK_COLUMNS_SQL}, 'files' FROM file_ticks
+)"""
+
+DECODE_TICKS_SQL = with_ticks(f'SELECT topic, "partition", "offset", {TICK_COLUMNS_SQL} FROM ticks')
+FILE_FEED_DECODE_SQL = with_ticks(f"SELECT path, line_no, {TICK_COLUMNS_SQL} FROM file_ticks", FILE_DECODED_CTES)
+ARCHIVE_TICKS_LOAD_SQL = with_ticks(f"SELECT {TICK_COLUMNS_SQL} FROM archive_ticks", ARCHIVE_DECODED_CTES)
+TICK_LINES_SQL = with_ticks(
+    """SELECT topic, "partition", "offset",
+    'StockData{symbol=''' || coalesce(symbol, 'null') || ''', timeStamp=''' || coalesce(time_text, 'null')
+    || ''', priceData=PriceData{close=' || CAST("close" AS VARCHAR) || ', high=' || CAST(high AS VARCHAR)
+    || ', low=' || CAST(low AS VARCHAR) || ', open=' || CAST("open" AS VARCHAR)
+    || ', volume=' || CAST(volume AS VARCHAR) || '}}' AS line FROM ticks"""
+)
+TICKS_PARTITIONED_EXPORT_SQL = with_ticks(f'SELECT topic, "partition", "offset", {TICK_COLUMNS_SQL}, CAST(ts AS DATE) AS trade_date FROM ticks')
+DEDUPE_TICKS_SQL = with_ticks(f"SELECT {TICK_COLUMNS_SQL}, count(*) AS copies FROM ticks GROUP BY ALL")
+UNIFIED_TICK_HISTORY_SQL = with_ticks(
+    f"SELECT {TICK_COLUMNS_SQL}, list_sort(list(DISTINCT source)) AS sources, count(*) AS copies FROM tagged GROUP BY ALL",
+    f"{FILE_DECODED_CTES},\n{ARCHIVE_DECODED_CTES},\n{SOURCE_TICKS_CTE}",
+)
+FEED_RECONCILIATION_SQL = with_ticks(
+    """SELECT date_trunc('hour', ts) AS hour_start, symbol,
+    count(*) FILTER (WHERE in_topic AND NOT in_files) AS topic_only,
+    count(*) FILTER (WHERE in_files AND NOT in_topic) AS files_only,
+    count(*) FILTER (WHERE in_topic AND in_files) AS both
+    FROM (SELECT symbol, ts, bool_or(source = 'topic') AS in_topic, bool_or(source = 'files') AS in_files
+          FROM tagged WHERE source <> 'archive' GROUP BY symbol, ts, "open", high, low, "close", volume)
+    GROUP BY ALL""",
+    f"{FILE_DECODED_CTES},\n{ARCHIVE_DECODED_CTES},\n{SOURCE_TICKS_CTE}",
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import quality
 from tickwise.operators.decoding import decode_messages, decode_rejects as rejects_of
 from tickwise.operators.windows import window_column
+from tickwise.plans.reference_sql import with_ticks
 from tickwise.plans.windows import topic_ticks
 from tickwise.schemas import MESSAGE_KEY
 from tickwise.sources.tables import read_instruments, read_messages
@@ -127,3 +128,64 @@ def resent_tick_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def late_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks a 1-minute watermark excludes from a sliding window, with their lateness."""
     return quality.late_ticks(topic_ticks(spark, folder, keep=("timestamp",)))
+
+
+# Reference statements (DuckDB) of the jobs above, over the same tables.
+
+DECODE_REJECTS_SQL = with_ticks('SELECT topic, "partition", "offset", reason, value FROM decoded WHERE reason IS NOT NULL')
+PRICE_SANITY_CHECK_SQL = with_ticks(
+    """SELECT topic, "partition", "offset", symbol, ts, rule FROM (
+      SELECT *, unnest(list_filter([
+        CASE WHEN high < low THEN 'high_below_low' END,
+        CASE WHEN "open" < low OR "open" > high THEN 'open_out_of_range' END,
+        CASE WHEN "close" < low OR "close" > high THEN 'close_out_of_range' END,
+        CASE WHEN "open" <= 0 OR high <= 0 OR low <= 0 OR "close" <= 0 THEN 'non_positive_price' END,
+        CASE WHEN volume < 0 THEN 'negative_volume' END], lambda r: r IS NOT NULL)) AS rule FROM ticks)"""
+)
+UNKNOWN_SYMBOL_CHECK_SQL = with_ticks(
+    """SELECT symbol, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts FROM ticks t
+    WHERE NOT EXISTS (SELECT 1 FROM instruments i WHERE i.symbol = t.symbol) GROUP BY symbol"""
+)
+DELISTED_SYMBOL_TICKS_SQL = with_ticks(
+    """SELECT t.topic, t."partition", t."offset", t.symbol, t.ts, l.delisted_on FROM ticks t
+    JOIN (SELECT symbol, max(delisted_on) AS delisted_on FROM instruments GROUP BY symbol
+          HAVING count(*) = count(delisted_on)) l ON l.symbol = t.symbol
+    WHERE l.delisted_on < CAST(t.ts AS DATE)"""
+)
+REJECT_RATE_BY_WINDOW_SQL = with_ticks(
+    """SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, reason, n, total, n / total AS share FROM (
+      SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMP '1970-01-01') AS window_start, reason, count(*) AS n,
+        sum(count(*)) OVER (PARTITION BY time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMP '1970-01-01')) AS total
+      FROM decoded GROUP BY ALL)
+    WHERE reason IS NOT NULL"""
+)
+OFFSET_GAP_AUDIT_SQL = """SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT topic, "partition", "offset", lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM tick_messages) WHERE "offset" - prev > 1"""
+PARTITION_SKEW_REPORT_SQL = """SELECT topic, "partition", sum(n) AS messages, count(key) AS keys,
+  arg_min(key, (-n, key)) FILTER (WHERE key IS NOT NULL) AS top_key,
+  max(n) FILTER (WHERE key IS NOT NULL) / sum(n) AS top_key_share
+FROM (SELECT topic, "partition", key, count(*) AS n FROM tick_messages GROUP BY ALL) GROUP BY topic, "partition\""""
+ARRIVAL_DELAY_STATS_SQL = with_ticks(
+    """SELECT symbol, count(*) AS n, min(d) AS min_delay_s, avg(d) AS avg_delay_s, max(d) AS max_delay_s,
+    count(*) FILTER (WHERE d > 60) AS late_count
+    FROM (SELECT symbol, epoch("timestamp" - ts) AS d FROM ticks) GROUP BY symbol"""
+)
+DUPLICATE_PAYLOAD_REPORT_SQL = """SELECT value, count(*) AS copies, count(DISTINCT "partition") AS partitions,
+  min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+FROM tick_messages WHERE value IS NOT NULL AND value <> '' GROUP BY value HAVING count(*) >= 2"""
+RESENT_TICK_CONFLICTS_SQL = with_ticks(
+    """SELECT symbol, ts, count(DISTINCT ("open", high, low, "close", volume)) AS versions, count(*) AS messages,
+    min("close") AS min_close, max("close") AS max_close FROM ticks GROUP BY symbol, ts
+    HAVING count(DISTINCT ("open", high, low, "close", volume)) >= 2"""
+)
+LATE_TICK_AUDIT_SQL = with_ticks(
+    f"""SELECT topic, "partition", "offset", symbol, ts, window_start, window_end,
+    epoch(h - window_end) AS lateness_seconds
+    FROM (SELECT *, max(ts) OVER (ORDER BY "timestamp", "partition", "offset", topic
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS h FROM ticks) t,
+    LATERAL (SELECT time_bucket(INTERVAL 5 MINUTE, t.ts, TIMESTAMP '1970-01-01') - i * INTERVAL 5 MINUTE AS window_start,
+                    time_bucket(INTERVAL 5 MINUTE, t.ts, TIMESTAMP '1970-01-01') - i * INTERVAL 5 MINUTE + INTERVAL 10 MINUTE AS window_end
+             FROM range(2) r(i)) w
+    WHERE h IS NOT NULL AND window_end <= h"""
+)

@@ -22,6 +22,7 @@ from tickwise.operators.windows import (
     window_starts_of_pane,
     with_windows,
 )
+from tickwise.plans.reference_sql import sliding_windows, with_ticks
 from tickwise.sources.tables import read_instruments, read_messages
 
 
@@ -365,3 +366,144 @@ def exchange_average_profit(spark: SparkSession, folder: str, size: str = DEFAUL
         "n",
         exact_mean(F.col("sum_close") - F.col("sum_open"), F.col("n")).alias("avg_profit"),
     )
+
+
+# Reference statements (DuckDB) of the jobs above, over the same tables.
+
+_MA_SELECT = """SELECT window_start, window_end, symbol,
+    CAST(sum(CAST("close" AS DECIMAL(27,10))) AS DOUBLE) / count(*) AS avg_close, count(*) AS n"""
+_PROFIT_SELECT = """SELECT window_start, window_end, symbol,
+    CAST(sum(CAST("close" AS DECIMAL(27,10))) - sum(CAST("open" AS DECIMAL(27,10))) AS DOUBLE) / count(*) AS avg_profit,
+    count(*) AS n"""
+
+
+def _winner(profits: str) -> str:
+    return f"""SELECT window_start, window_end, symbol, avg_profit FROM {profits}
+    QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY avg_profit DESC, symbol ASC NULLS FIRST) = 1"""
+
+
+MOVING_AVERAGE_SQL = with_ticks(f"{_MA_SELECT} FROM {sliding_windows('ticks')} GROUP BY ALL")
+AVERAGE_PROFIT_SQL = with_ticks(f"{_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol")
+MAX_PROFIT_SYMBOL_SQL = with_ticks(
+    _winner("profits"), f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol)"
+)
+WIDE_WINDOW_MAX_PROFIT_SQL = with_ticks(
+    _winner("profits"),
+    f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks', 600, 300)} GROUP BY window_start, window_end, symbol)",
+)
+ARRIVAL_TIME_MOVING_AVERAGE_SQL = with_ticks(f"{_MA_SELECT} FROM {sliding_windows('arrival_ticks')} GROUP BY ALL")
+ARRIVAL_TIME_MAX_PROFIT_SQL = with_ticks(
+    _winner("profits"),
+    f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('arrival_ticks')} GROUP BY window_start, window_end, symbol)",
+)
+WINDOW_REDUCE_SQL = with_ticks(
+    f"""SELECT window_start, window_end, symbol, sum(volume) AS total_volume, max(high) AS max_high,
+    min(low) AS min_low, count(*) AS n FROM {sliding_windows('ticks')} GROUP BY ALL"""
+)
+VWAP_PER_WINDOW_SQL = with_ticks(
+    f"""SELECT window_start, window_end, symbol, count(*) AS n, sum(volume) AS total_volume,
+    CASE WHEN sum(volume) <> 0 THEN sum("close" * volume) / sum(volume) END AS vwap
+    FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol"""
+)
+WINDOW_ASSIGNMENT_SQL = with_ticks(
+    f"""SELECT topic, "partition", "offset", window_start, window_end, symbol, ts FROM {sliding_windows('ticks')}"""
+)
+MINUTE_BATCHES_SQL = with_ticks(
+    """SELECT time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') AS window_start,
+    time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') + INTERVAL 1 MINUTE AS window_end, symbol, count(*) AS n
+    FROM arrival_ticks GROUP BY ALL"""
+)
+TOP_K_PROFIT_SYMBOLS_SQL = with_ticks(
+    """SELECT window_start, window_end,
+    CAST(row_number() OVER (PARTITION BY window_start ORDER BY avg_profit DESC, symbol ASC NULLS FIRST) AS INTEGER) AS position,
+    symbol, avg_profit FROM profits QUALIFY position <= 3""",
+    f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol)",
+)
+PROFIT_RANK_PER_WINDOW_SQL = with_ticks(
+    """SELECT window_start, window_end, symbol, avg_profit,
+    CAST(rank() OVER (PARTITION BY window_start ORDER BY avg_profit DESC) AS INTEGER) AS rank FROM profits""",
+    f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol)",
+)
+MAX_PROFIT_WIN_COUNTS_SQL = with_ticks(
+    """SELECT symbol, count(*) AS windows_won, max(avg_profit) AS best_profit, min(window_start) AS first_win
+    FROM winners GROUP BY symbol""",
+    f"""profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol),
+    winners AS ({_winner('profits')})""",
+)
+MOVING_AVERAGE_CHANGE_SQL = with_ticks(
+    """SELECT m.window_start, m.window_end, m.symbol, m.avg_close, p.avg_close AS prev_avg_close,
+    m.avg_close - p.avg_close AS change,
+    CASE WHEN p.avg_close <> 0 THEN (m.avg_close - p.avg_close) / p.avg_close END AS pct_change
+    FROM averages m JOIN averages p
+      ON p.symbol IS NOT DISTINCT FROM m.symbol AND p.window_start = m.window_start - INTERVAL 5 MINUTE""",
+    f"averages AS ({_MA_SELECT} FROM {sliding_windows('ticks')} GROUP BY ALL)",
+)
+IDLE_WINDOW_GAPS_SQL = with_ticks(
+    """SELECT symbol, prev + INTERVAL 5 MINUTE AS first_idle_start, window_start - INTERVAL 5 MINUTE AS last_idle_start,
+    CAST(epoch(window_start - prev) / 300 - 1 AS BIGINT) AS idle_windows
+    FROM (SELECT symbol, window_start, lag(window_start) OVER (PARTITION BY symbol ORDER BY window_start) AS prev FROM active)
+    WHERE prev IS NOT NULL AND window_start - prev > INTERVAL 5 MINUTE""",
+    f"active AS (SELECT DISTINCT symbol, window_start FROM {sliding_windows('ticks')})",
+)
+MOVING_AVERAGE_WITH_IDLE_SQL = with_ticks(
+    """SELECT g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end, g.symbol, a.avg_close,
+    coalesce(a.n, 0) AS n
+    FROM (SELECT s.symbol, unnest(generate_series(s.first_start, l.last_start, INTERVAL 5 MINUTE)) AS window_start
+          FROM (SELECT symbol, min(window_start) AS first_start FROM averages GROUP BY symbol) s,
+               (SELECT max(window_start) AS last_start FROM averages) l) g
+    LEFT JOIN averages a ON a.symbol IS NOT DISTINCT FROM g.symbol AND a.window_start = g.window_start""",
+    f"averages AS ({_MA_SELECT} FROM {sliding_windows('ticks')} GROUP BY ALL)",
+)
+
+
+def _multi_window(select_measure: str) -> str:
+    parts = " UNION ALL ".join(
+        f"""SELECT {m} AS window_minutes, window_start, window_end, symbol, "open", "close"
+        FROM {sliding_windows('ticks', m, 5)}"""
+        for m in (10, 30, 60)
+    )
+    return with_ticks(
+        f"""SELECT CAST(window_minutes AS INTEGER) AS window_minutes, window_start, window_end, symbol,
+        {select_measure}, count(*) AS n FROM ({parts}) GROUP BY window_minutes, window_start, window_end, symbol"""
+    )
+
+
+MULTI_WINDOW_MOVING_AVERAGE_SQL = _multi_window(
+    """CAST(sum(CAST("close" AS DECIMAL(27,10))) AS DOUBLE) / count(*) AS avg_close"""
+)
+MULTI_WINDOW_AVERAGE_PROFIT_SQL = _multi_window(
+    """CAST(sum(CAST("close" AS DECIMAL(27,10))) - sum(CAST("open" AS DECIMAL(27,10))) AS DOUBLE) / count(*) AS avg_profit"""
+)
+SYMBOL_ACTIVITY_SUMMARY_SQL = with_ticks(
+    f"""SELECT t.symbol, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts,
+    CAST(sum(CAST("close" AS DECIMAL(27,10))) AS DOUBLE) / count(*) AS avg_close, sum(volume) AS total_volume,
+    any_value(w.active_windows) AS active_windows
+    FROM ticks t JOIN (SELECT symbol, count(DISTINCT window_start) AS active_windows FROM {sliding_windows('ticks')} GROUP BY symbol) w
+      ON w.symbol IS NOT DISTINCT FROM t.symbol
+    GROUP BY t.symbol"""
+)
+HOURLY_ACTIVITY_PROFILE_SQL = with_ticks(
+    """SELECT symbol, CAST(hour(ts) AS INTEGER) AS hour_of_day, count(*) AS n, sum(volume) AS total_volume,
+    count(DISTINCT CAST(ts AS DATE)) AS days FROM ticks GROUP BY ALL"""
+)
+DAILY_OHLCV_BARS_SQL = with_ticks(
+    """SELECT symbol, CAST(ts AS DATE) AS trade_date,
+    first("open" ORDER BY ts, "partition", "offset") AS "open", max(high) AS high, min(low) AS low,
+    last("close" ORDER BY ts, "partition", "offset") AS "close", sum(volume) AS volume, count(*) AS n
+    FROM ticks GROUP BY ALL"""
+)
+DAILY_TREND_FIT_SQL = with_ticks(
+    """SELECT symbol, trade_date, n,
+    CASE WHEN n >= 2 AND var_x > 0 THEN slope END AS slope, CASE WHEN n >= 2 AND var_x > 0 THEN intercept END AS intercept
+    FROM (SELECT symbol, CAST(ts AS DATE) AS trade_date, count(*) AS n,
+            regr_slope("close", epoch(ts - date_trunc('day', ts))) AS slope,
+            regr_intercept("close", epoch(ts - date_trunc('day', ts))) AS intercept,
+            var_pop(epoch(ts - date_trunc('day', ts))) AS var_x
+          FROM ticks GROUP BY ALL)"""
+)
+EXCHANGE_AVERAGE_PROFIT_SQL = with_ticks(
+    f"""SELECT window_start, window_end, exchange, currency, count(DISTINCT w.symbol) AS symbols, count(*) AS n,
+    CAST(sum(CAST("close" AS DECIMAL(27,10))) - sum(CAST("open" AS DECIMAL(27,10))) AS DOUBLE) / count(*) AS avg_profit
+    FROM {sliding_windows('ticks')} w JOIN (SELECT DISTINCT symbol, exchange, currency FROM instruments) i ON i.symbol = w.symbol
+    GROUP BY window_start, window_end, exchange, currency"""
+)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.decoding import DECODED_TICK_COLUMNS
+from tickwise.plans import history, windows
+from tickwise.plans.reference_sql import with_ticks
 from tickwise.schemas import LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
 from tickwise.session import run_folder
 from tickwise.sources.topic import file_line_stream, message_stream
@@ -190,3 +192,30 @@ def file_feed_stream_over(spark: SparkSession, landing: str, output: str) -> Dat
     """Decode tick files as they land below ``landing``; resumes from the checkpoint."""
     await_all([jobs.ingest_file_lines(file_line_stream(spark, landing), output)])
     return ingested(spark, output, "ticks").select(*LINE_KEY, *TICK_COLUMNS)
+
+
+# Reference statements (DuckDB) of the replays above, over the same tables. Streamed window
+# jobs emit the windows a 1-minute watermark has closed: end <= greatest tick time - 1 minute.
+
+_CLOSED = "window_end <= (SELECT max(ts) FROM ticks) - INTERVAL 1 MINUTE"
+
+MOVING_AVERAGE_JOB_SQL = f"{windows.MOVING_AVERAGE_SQL} HAVING {_CLOSED}"
+WINDOW_REDUCE_JOB_SQL = f"{windows.WINDOW_REDUCE_SQL} HAVING {_CLOSED}"
+MAX_PROFIT_JOB_SQL = f"SELECT * FROM ({windows.MAX_PROFIT_SYMBOL_SQL}) WHERE {_CLOSED}"
+MOVING_AVERAGE_TABLE_UPSERT_SQL = windows.MOVING_AVERAGE_SQL
+STREAM_IDLE_SYMBOLS_SQL = f"SELECT * FROM ({windows.MOVING_AVERAGE_WITH_IDLE_SQL}) WHERE {_CLOSED}"
+STREAM_FANOUT_SQL = f"""SELECT 'moving_average' AS analysis, window_start, window_end, symbol, avg_close AS value
+FROM ({MOVING_AVERAGE_JOB_SQL})
+UNION ALL
+SELECT 'max_profit', window_start, window_end, symbol, avg_profit FROM ({MAX_PROFIT_JOB_SQL})"""
+TICK_INGEST_STREAM_SQL = history.DECODE_TICKS_SQL
+FEED_PREVIEW_JOB_SQL = with_ticks(
+    'SELECT topic, "partition", "offset", symbol, ts, "open", high, low, "close", volume, CAST(1 AS BIGINT) AS n FROM ticks'
+)
+STREAM_DEDUPE_TICKS_SQL = with_ticks(
+    """SELECT f.topic AS topic, f."partition" AS "partition", f."offset" AS "offset",
+    symbol, ts, "open", high, low, "close", volume
+    FROM (SELECT symbol, ts, "open", high, low, "close", volume,
+            arg_min({'topic': topic, 'partition': "partition", 'offset': "offset"}, ("timestamp", "partition", "offset")) AS f
+          FROM ticks GROUP BY symbol, ts, "open", high, low, "close", volume)"""
+)
