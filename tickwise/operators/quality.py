@@ -17,24 +17,22 @@ from pyspark.sql import types as T
 
 from tickwise.operators.windows import add_seconds, floor_time, window_column
 
-# Bar rules of the sanity check: name and the condition that breaks it.
-SANITY_RULES = (
-    ("high_below_low", F.col("high") < F.col("low")),
-    ("open_out_of_range", (F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
-    ("close_out_of_range", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
-    (
-        "non_positive_price",
-        (F.col("open") <= 0) | (F.col("high") <= 0) | (F.col("low") <= 0) | (F.col("close") <= 0),
-    ),
-    ("negative_volume", F.col("volume") < 0),
-)
+def sanity_rules() -> list[tuple[str, Column]]:
+    """Bar rules of the sanity check: name and the condition that breaks it."""
+    open_, high, low, close, volume = (F.col(c) for c in ("open", "high", "low", "close", "volume"))
+    return [
+        ("high_below_low", high < low),
+        ("open_out_of_range", (open_ < low) | (open_ > high)),
+        ("close_out_of_range", (close < low) | (close > high)),
+        ("non_positive_price", (open_ <= 0) | (high <= 0) | (low <= 0) | (close <= 0)),
+        ("negative_volume", volume < 0),
+    ]
 
 
 def broken_rules(ticks: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """One row per tick and sanity rule it breaks: ``key`` columns, symbol, ts, rule."""
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in SANITY_RULES])
-    flagged = ticks.select(*key, "symbol", "ts", F.explode(F.array_compact(names)).alias("rule"))
-    return flagged
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in sanity_rules()])
+    return ticks.select(*key, "symbol", "ts", F.explode(F.array_compact(names)).alias("rule"))
 
 
 def offset_gaps(messages: DataFrame, block_size: int = 1 << 20) -> DataFrame:

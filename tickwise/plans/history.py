@@ -175,7 +175,7 @@ def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 CLEANED_LINE_SQL = r"""regexp_replace(regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', ''), '^\s+|\s+$', '', 'g')"""
 FILE_DECODED_CTES = f"""file_decoded AS (
   SELECT *, CASE WHEN reason_without_time IS NULL AND ts IS NULL THEN 'bad_time' ELSE reason_without_time END AS reason
-  FROM ({decode_sql('clean', f"(SELECT path, line_no, {CLEANED_LINE_SQL} AS clean FROM tick_file_lines)", 'path, line_no')})
+  FROM ({decode_sql('clean', f"(SELECT path, line_no, {CLEANED_LINE_SQL} AS clean FROM tick_file_lines)", 'path, line_no, clean')})
   WHERE length(clean) > 0 OR clean IS NULL
 ),
 file_ticks AS (SELECT path, line_no, symbol, ts, "open", high, low, "close", volume FROM file_decoded WHERE reason IS NULL)"""

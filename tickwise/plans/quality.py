@@ -153,10 +153,10 @@ DELISTED_SYMBOL_TICKS_SQL = with_ticks(
     WHERE l.delisted_on < CAST(t.ts AS DATE)"""
 )
 REJECT_RATE_BY_WINDOW_SQL = with_ticks(
-    """SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, reason, n, total, n / total AS share FROM (
-      SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMP '1970-01-01') AS window_start, reason, count(*) AS n,
-        sum(count(*)) OVER (PARTITION BY time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMP '1970-01-01')) AS total
-      FROM decoded GROUP BY ALL)
+    """SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, reason, n, total, n / total AS share
+    FROM (SELECT window_start, reason, n, sum(n) OVER (PARTITION BY window_start) AS total
+          FROM (SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp", TIMESTAMP '1970-01-01') AS window_start, reason,
+                       count(*) AS n FROM decoded GROUP BY ALL))
     WHERE reason IS NOT NULL"""
 )
 OFFSET_GAP_AUDIT_SQL = """SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing

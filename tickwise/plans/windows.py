@@ -384,9 +384,10 @@ def _winner(profits: str) -> str:
 
 MOVING_AVERAGE_SQL = with_ticks(f"{_MA_SELECT} FROM {sliding_windows('ticks')} GROUP BY ALL")
 AVERAGE_PROFIT_SQL = with_ticks(f"{_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol")
-MAX_PROFIT_SYMBOL_SQL = with_ticks(
-    _winner("profits"), f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol)"
-)
+PROFITS_CTE = f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks')} GROUP BY window_start, window_end, symbol)"
+AVERAGES_CTE = f"averages AS ({_MA_SELECT} FROM {sliding_windows('ticks')} GROUP BY ALL)"
+MAX_PROFIT_SYMBOL_SELECT = _winner("profits")
+MAX_PROFIT_SYMBOL_SQL = with_ticks(MAX_PROFIT_SYMBOL_SELECT, PROFITS_CTE)
 WIDE_WINDOW_MAX_PROFIT_SQL = with_ticks(
     _winner("profits"),
     f"profits AS ({_PROFIT_SELECT} FROM {sliding_windows('ticks', 600, 300)} GROUP BY window_start, window_end, symbol)",
@@ -445,15 +446,13 @@ IDLE_WINDOW_GAPS_SQL = with_ticks(
     WHERE prev IS NOT NULL AND window_start - prev > INTERVAL 5 MINUTE""",
     f"active AS (SELECT DISTINCT symbol, window_start FROM {sliding_windows('ticks')})",
 )
-MOVING_AVERAGE_WITH_IDLE_SQL = with_ticks(
-    """SELECT g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end, g.symbol, a.avg_close,
-    coalesce(a.n, 0) AS n
+MOVING_AVERAGE_WITH_IDLE_SELECT = """SELECT g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end, g.symbol,
+    a.avg_close, coalesce(a.n, 0) AS n
     FROM (SELECT s.symbol, unnest(generate_series(s.first_start, l.last_start, INTERVAL 5 MINUTE)) AS window_start
           FROM (SELECT symbol, min(window_start) AS first_start FROM averages GROUP BY symbol) s,
                (SELECT max(window_start) AS last_start FROM averages) l) g
-    LEFT JOIN averages a ON a.symbol IS NOT DISTINCT FROM g.symbol AND a.window_start = g.window_start""",
-    f"averages AS ({_MA_SELECT} FROM {sliding_windows('ticks')} GROUP BY ALL)",
-)
+    LEFT JOIN averages a ON a.symbol IS NOT DISTINCT FROM g.symbol AND a.window_start = g.window_start"""
+MOVING_AVERAGE_WITH_IDLE_SQL = with_ticks(MOVING_AVERAGE_WITH_IDLE_SELECT, AVERAGES_CTE)
 
 
 def _multi_window(select_measure: str) -> str:

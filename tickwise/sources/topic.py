@@ -82,10 +82,11 @@ def file_line_stream(
     (a line-by-line reader has none); a landed file must therefore fit in one task's memory.
     ``path`` is relative to ``folder``. Lines keep any carriage return and byte-order mark.
     """
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder).select(F.col("_metadata.file_path").alias("_file"), "value")
+    # The keyword, not an option: text() would otherwise reset wholetext to False.
+    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
     return files_to_lines(files, folder)
 
 

@@ -201,13 +201,18 @@ _CLOSED = "window_end <= (SELECT max(ts) FROM ticks) - INTERVAL 1 MINUTE"
 
 MOVING_AVERAGE_JOB_SQL = f"{windows.MOVING_AVERAGE_SQL} HAVING {_CLOSED}"
 WINDOW_REDUCE_JOB_SQL = f"{windows.WINDOW_REDUCE_SQL} HAVING {_CLOSED}"
-MAX_PROFIT_JOB_SQL = f"SELECT * FROM ({windows.MAX_PROFIT_SYMBOL_SQL}) WHERE {_CLOSED}"
+MAX_PROFIT_JOB_SQL = with_ticks(f"SELECT * FROM ({windows.MAX_PROFIT_SYMBOL_SELECT}) WHERE {_CLOSED}", windows.PROFITS_CTE)
 MOVING_AVERAGE_TABLE_UPSERT_SQL = windows.MOVING_AVERAGE_SQL
-STREAM_IDLE_SYMBOLS_SQL = f"SELECT * FROM ({windows.MOVING_AVERAGE_WITH_IDLE_SQL}) WHERE {_CLOSED}"
-STREAM_FANOUT_SQL = f"""SELECT 'moving_average' AS analysis, window_start, window_end, symbol, avg_close AS value
-FROM ({MOVING_AVERAGE_JOB_SQL})
-UNION ALL
-SELECT 'max_profit', window_start, window_end, symbol, avg_profit FROM ({MAX_PROFIT_JOB_SQL})"""
+STREAM_IDLE_SYMBOLS_SQL = with_ticks(
+    f"SELECT * FROM ({windows.MOVING_AVERAGE_WITH_IDLE_SELECT}) WHERE {_CLOSED}", windows.AVERAGES_CTE
+)
+STREAM_FANOUT_SQL = with_ticks(
+    f"""SELECT 'moving_average' AS analysis, window_start, window_end, symbol, avg_close AS value
+    FROM averages WHERE {_CLOSED}
+    UNION ALL
+    SELECT 'max_profit', window_start, window_end, symbol, avg_profit FROM ({windows.MAX_PROFIT_SYMBOL_SELECT}) WHERE {_CLOSED}""",
+    f"{windows.AVERAGES_CTE},\n{windows.PROFITS_CTE}",
+)
 TICK_INGEST_STREAM_SQL = history.DECODE_TICKS_SQL
 FEED_PREVIEW_JOB_SQL = with_ticks(
     'SELECT topic, "partition", "offset", symbol, ts, "open", high, low, "close", volume, CAST(1 AS BIGINT) AS n FROM ticks'
