@@ -60,15 +60,26 @@ def message_stream(
     table: str = "tick_messages",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stored copy of the topic, read as a stream of Parquet files in ``folder``.
+    """A stored copy of the topic, read as a stream of Parquet files.
 
-    Only files named ``<table>.parquet`` (or inside such a folder) are read; each file is
-    picked up once, and the checkpoint remembers which.
+    ``<folder>/<table>.parquet`` may be a folder of Parquet files, which is then streamed
+    as it grows; otherwise the files of ``folder`` whose names match ``<table>.parquet``
+    (a glob) are read. Each file is picked up once, and the checkpoint remembers which.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    table_folder = f"{folder.rstrip('/')}/{table}.parquet"
+    if "*" not in table and _is_folder(spark, table_folder):
+        return reader.parquet(table_folder)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def file_line_stream(
