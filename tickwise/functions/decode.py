@@ -87,6 +87,22 @@ def _text_of(variant: Column) -> Column:
     return F.try_variant_get(variant, "$", "string")
 
 
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when its input has fewer partitions.
+
+    A Parquet file is split by row group, so a small table of one row group is scanned by
+    one task and would be decoded by that task alone. Input with at least as many
+    partitions as cores, as any large input has, is left as it is, with no shuffle.
+    Streams keep their source partitioning (Kafka's ``minPartitions`` splits offsets).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
+
+
 def decode_stages(df, value: str, payload_time: bool = True):
     """Add decoded tick columns and ``reason`` to ``df``, reading JSON from column ``value``.
 
@@ -99,7 +115,7 @@ def decode_stages(df, value: str, payload_time: bool = True):
     filter on ``reason`` cannot be pushed below it and re-run the parse.
     """
     raw = F.col(value)
-    staged = df.withColumn("_msg", _parsed_message(raw))
+    staged = spread(df).withColumn("_msg", _parsed_message(raw))
     staged = staged.withColumn("_one", _single_value(raw, F.col("_msg"))).withColumn(
         "_obj", F.try_variant_get(F.col("_msg"), "$[0]", "map<string,variant>")
     )
@@ -112,13 +128,20 @@ def decode_stages(df, value: str, payload_time: bool = True):
         _text_of(F.col("_obj").getItem("timestamp")).alias("_time_text"),
         _text_of(F.col("_obj").getItem("symbol")).alias("_symbol"),
     )
+    # Values used twice (in the tick and in the reason) are computed once, here.
     number = _full(JSON_NUMBER)
-    prices = {k: F.col(f"_t_{k}").try_cast("double") for k in PRICE_KEYS}
-    bad_price = [
-        F.col(f"_t_{k}").isNotNull() & (~F.col(f"_t_{k}").rlike(number) | ~(F.abs(prices[k]) < PRICE_LIMIT))
-        for k in PRICE_KEYS
-    ]
-    ts = parse_payload_time(F.col("_time_text"))
+    staged = staged.select(
+        "*",
+        parse_payload_time(F.col("_time_text")).alias("_ts"),
+        *[F.col(f"_t_{k}").try_cast("double").alias(f"_p_{k}") for k in PRICE_KEYS],
+        _any(
+            [
+                F.col(f"_t_{k}").isNotNull()
+                & (~F.col(f"_t_{k}").rlike(number) | ~(F.abs(F.col(f"_t_{k}").try_cast("double")) < PRICE_LIMIT))
+                for k in PRICE_KEYS
+            ]
+        ).alias("_bad_price"),
+    )
     reason = (
         F.when(is_blank(raw), F.lit("empty"))
         .when(F.col("_obj").isNull() | ~F.col("_one"), F.lit("malformed"))
@@ -128,18 +151,19 @@ def decode_stages(df, value: str, payload_time: bool = True):
             F.lit("unknown_field"),
         )
         .when(F.col("_pd").isNull(), F.lit("no_price"))
-        .when(_any(bad_price), F.lit("bad_number"))
+        .when(F.col("_bad_price"), F.lit("bad_number"))
     )
     if payload_time:
-        reason = reason.when(ts.isNull(), F.lit("bad_time"))
+        reason = reason.when(F.col("_ts").isNull(), F.lit("bad_time"))
     decoded = F.struct(
         F.col("_symbol").alias("symbol"),
-        ts.alias("ts"),
-        *[F.coalesce(prices[k], F.lit(0.0)).alias(k) for k in ("open", "high", "low", "close", "volume")],
+        F.col("_ts").alias("ts"),
+        *[F.coalesce(F.col(f"_p_{k}"), F.lit(0.0)).alias(k) for k in ("open", "high", "low", "close", "volume")],
         F.col("_time_text").alias("time_text"),
         reason.alias("reason"),
     )
-    helper = ["_msg", "_one", "_obj", "_pd", "_time_text", "_symbol"] + [f"_t_{k}" for k in PRICE_KEYS]
+    helper = ["_msg", "_one", "_obj", "_pd", "_time_text", "_symbol", "_ts", "_bad_price"]
+    helper += [f"_t_{k}" for k in PRICE_KEYS] + [f"_p_{k}" for k in PRICE_KEYS]
     out = staged.select("*", F.inline(F.array(decoded)))
     return out.drop(*helper)
 

@@ -18,12 +18,15 @@ def kafka_options(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of a Kafka subscription.
 
     Spark assigns its own consumer group and tracks offsets in the query checkpoint, so no
     group id, deserializer or auto-commit setting is passed. ``starting_offsets`` only
     applies to a query's first run; a restart resumes from its checkpoint.
+    ``min_partitions`` splits the offset ranges of large topic partitions (a hot key makes
+    one partition much larger than the others) into more tasks per micro-batch.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -33,6 +36,8 @@ def kafka_options(
     }
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions is not None:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
@@ -71,8 +76,17 @@ def message_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     table_folder = f"{folder.rstrip('/')}/{table}.parquet"
     if "*" not in table and _is_folder(spark, table_folder):
-        return reader.parquet(table_folder)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+        return _spread_stream(spark, reader.parquet(table_folder))
+    return _spread_stream(spark, reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder))
+
+
+def _spread_stream(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Round-robin each micro-batch of a file stream over the cores.
+
+    A stored file is read by as many tasks as it has row groups, often one; decoding is the
+    expensive step, so rows are spread before it.
+    """
+    return stream.repartition(2 * spark.sparkContext.defaultParallelism)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
