@@ -118,3 +118,24 @@ def test_max_profit_plan_has_two_shuffles(spark, odd):
 def test_sum_and_counts_partial_aggregate_before_shuffle(spark, odd):
     plan = _plan(windows.average_profit(spark, odd))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (windows.daily_ohlcv_bars, windows.DAILY_OHLCV_BARS_SQL),
+        (windows.hourly_activity_profile, windows.HOURLY_ACTIVITY_PROFILE_SQL),
+        (windows.daily_trend_fit, windows.DAILY_TREND_FIT_SQL),
+        (windows.moving_average, windows.MOVING_AVERAGE_SQL),
+    ],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, small, job, sql):
+    """Jobs built in a session far from UTC give the UTC results (plans fix their zone when built)."""
+    from tests.frames import compare, duckdb_frame
+
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        result = job(spark, small)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not compare(result, duckdb_frame(sql, small))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.operators.windows import floor_time
+from tickwise.operators.windows import floor_time, utc_date
 
 # Order of ticks within a symbol: time, then message position.
 TICK_ORDER = ("ts", "partition", "offset")
@@ -99,7 +99,7 @@ def max_drawdown(ticks: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     the tick itself. The running peak is the larger of the chunk-local running maximum and
     the maximum of all earlier chunks of that day.
     """
-    day = F.to_date("ts")
+    day = utc_date("ts")
     chunked = ticks.select("symbol", "ts", "partition", "offset", "close").withColumns(
         {"trade_date": day, "_chunk": floor_time(F.col("ts"), chunk_seconds)}
     )

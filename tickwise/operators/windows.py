@@ -66,5 +66,17 @@ def window_starts_of_pane(pane_start: Column, size_s: int, slide_s: int) -> Colu
     )
 
 
+def utc_date(ts) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    column = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """UTC hour of day (0-23) of an instant, whatever the session time zone."""
+    column = F.col(ts) if isinstance(ts, str) else ts
+    return F.pmod(F.floor(F.unix_micros(column) / 3_600_000_000), F.lit(24)).cast("int")
+
+
 def add_seconds(ts: Column, seconds: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds) * 1_000_000)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.text import tick_line
+from tickwise.operators.windows import floor_time, utc_date
 from tickwise.operators.decoding import (
     DECODED_TICK_COLUMNS,
     archive_ticks as archive_ticks_of,
@@ -101,7 +102,7 @@ def export_by_date(ticks: DataFrame, path: str) -> None:
 
     Each task writes the dates it holds; no shuffle gathers a whole date into one task.
     """
-    dated = ticks.withColumn("trade_date", F.to_date("ts"))
+    dated = ticks.withColumn("trade_date", utc_date("ts"))
     store.overwrite_partitions(dated, path, ("trade_date",))
 
 
@@ -151,7 +152,7 @@ def unify(tagged: DataFrame) -> DataFrame:
 def unified_tick_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One deduplicated history from archive, topic and files, written as a table."""
     output = output or run_folder(spark, "unified_tick_history")
-    history = unify(source_ticks(spark, folder)).withColumn("trade_date", F.to_date("ts"))
+    history = unify(source_ticks(spark, folder)).withColumn("trade_date", utc_date("ts"))
     store.write_new(history, output, ("trade_date",))
     return spark.read.parquet(output).select(*TICK_COLUMNS, "sources", "copies")
 
@@ -162,7 +163,7 @@ def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     per_tick = tagged.groupBy(*TICK_COLUMNS).agg(
         F.max(F.col("source") == "topic").alias("_in_topic"), F.max(F.col("source") == "files").alias("_in_files")
     )
-    hours = per_tick.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "symbol").agg(
+    hours = per_tick.groupBy(floor_time(F.col("ts"), 3600).alias("hour_start"), "symbol").agg(
         F.count(F.when(F.col("_in_topic") & ~F.col("_in_files"), 1)).alias("topic_only"),
         F.count(F.when(F.col("_in_files") & ~F.col("_in_topic"), 1)).alias("files_only"),
         F.count(F.when(F.col("_in_topic") & F.col("_in_files"), 1)).alias("both"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import quality
 from tickwise.operators.decoding import decode_messages, decode_rejects as rejects_of
-from tickwise.operators.windows import window_column
+from tickwise.operators.windows import utc_date, window_column
 from tickwise.plans.reference_sql import with_ticks
 from tickwise.plans.windows import topic_ticks
 from tickwise.schemas import MESSAGE_KEY
@@ -49,7 +49,7 @@ def delisted_symbol_ticks(spark: SparkSession, folder: str) -> DataFrame:
     )
     ended = listings.filter(F.col("_listings") == F.col("_ended")).select("symbol", "delisted_on")
     ticks = topic_ticks(spark, folder)
-    joined = ticks.join(ended, "symbol").filter(F.col("delisted_on") < F.to_date("ts"))
+    joined = ticks.join(ended, "symbol").filter(F.col("delisted_on") < utc_date("ts"))
     return joined.select(*MESSAGE_KEY, "symbol", "ts", "delisted_on")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import series
 from tickwise.operators.aggregates import moving_average as moving_average_of
+from tickwise.operators.windows import utc_date
 from tickwise.plans import history
 from tickwise.plans.history import source_ticks
 from tickwise.plans.reference_sql import sliding_windows, with_ticks
@@ -37,11 +38,11 @@ def ticks_table_upsert(spark: SparkSession, folder: str, output: str | None = No
     output = output or run_folder(spark, "ticks_table_upsert")
     table = f"{output}/ticks"
     ticks = topic_ticks(spark, folder, keep=("timestamp",))
-    days = [row[0] for row in read_messages(spark, folder).select(F.to_date("timestamp")).distinct().orderBy(1).collect()]
+    days = [row[0] for row in read_messages(spark, folder).select(utc_date("timestamp")).distinct().orderBy(1).collect()]
     for day in days:
-        tables.merge_ticks(spark, ticks.filter(F.to_date("timestamp") == F.lit(day)), table)
+        tables.merge_ticks(spark, ticks.filter(utc_date("timestamp") == F.lit(day)), table)
     if days:
-        tables.merge_ticks(spark, ticks.filter(F.to_date("timestamp") == F.lit(days[-1])), table)
+        tables.merge_ticks(spark, ticks.filter(utc_date("timestamp") == F.lit(days[-1])), table)
     return tables.read_merged_ticks(spark, table)
 
 

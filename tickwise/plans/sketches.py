@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import sketches
 from tickwise.operators.quality import delay_seconds
-from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, window_column
+from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, utc_date, window_column
 from tickwise.plans.windows import topic_ticks
 
 # Rank accuracy of the quantile sketches: rank error at most n / QUANTILE_ACCURACY.
@@ -24,7 +24,7 @@ DISTINCT_RSD = 0.01
 def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of close per symbol and UTC day."""
     ticks = topic_ticks(spark, folder)
-    quantiles = ticks.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
+    quantiles = ticks.groupBy("symbol", utc_date("ts").alias("trade_date")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("close", [0.5, 0.95], QUANTILE_ACCURACY).alias("_q"),
     )

@@ -19,6 +19,8 @@ from tickwise.operators.windows import (
     add_seconds,
     floor_time,
     interval_seconds,
+    utc_date,
+    utc_hour,
     window_starts_of_pane,
     with_windows,
 )
@@ -289,7 +291,7 @@ def symbol_activity_summary(spark: SparkSession, folder: str, size: str = DEFAUL
 def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and UTC hour of day: ticks, total volume and days with a tick."""
     ticks = topic_ticks(spark, folder)
-    per_day = ticks.groupBy("symbol", F.hour("ts").alias("hour_of_day"), F.to_date("ts").alias("_day")).agg(
+    per_day = ticks.groupBy("symbol", utc_hour("ts").alias("hour_of_day"), utc_date("ts").alias("_day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("volume").alias("total_volume")
     )
     return per_day.groupBy("symbol", "hour_of_day").agg(
@@ -305,7 +307,7 @@ def daily_ohlcv_bars(spark: SparkSession, folder: str) -> DataFrame:
     """
     ticks = topic_ticks(spark, folder)
     order = F.struct("ts", "partition", "offset")
-    bars = ticks.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
+    bars = ticks.groupBy("symbol", utc_date("ts").alias("trade_date")).agg(
         F.min_by("open", order).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -323,8 +325,8 @@ def daily_trend_fit(spark: SparkSession, folder: str) -> DataFrame:
     where textbook sums of squares would cancel.
     """
     ticks = topic_ticks(spark, folder)
-    x = (F.unix_micros("ts") - F.unix_micros(F.date_trunc("day", "ts"))) / 1e6
-    fitted = ticks.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
+    x = F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000)) / 1e6
+    fitted = ticks.groupBy("symbol", utc_date("ts").alias("trade_date")).agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(F.col("close"), x).alias("slope"),
         F.regr_intercept(F.col("close"), x).alias("intercept"),

@@ -14,6 +14,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -38,7 +39,7 @@ def first_copies(ticks: DataFrame) -> DataFrame:
     batches bring later arrivals, so a key seen before emits nothing again. State is one
     flag per distinct tick; a large deployment should use the RocksDB state store.
     """
-    order = ["timestamp", "partition", "offset"]
+    order = ["_arrival_us", "partition", "offset"]
     out_cols = [f.name for f in FIRST_COPY_SCHEMA.fields]
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -52,7 +53,8 @@ def first_copies(ticks: DataFrame) -> DataFrame:
         state.update((True,))
         yield best[out_cols]
 
-    return ticks.groupBy(*TICK_COLUMNS).applyInPandasWithState(
+    keyed = ticks.select(*out_cols, F.unix_micros("timestamp").alias("_arrival_us"))
+    return keyed.groupBy(*TICK_COLUMNS).applyInPandasWithState(
         keep_first, FIRST_COPY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
 
@@ -104,7 +106,7 @@ def moving_average_with_idle(
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if not state.hasTimedOut:
             for batch in batches:
-                ts = batch["ts"].astype("int64").to_numpy() // 1000
+                ts = batch["ts_us"].to_numpy(dtype="int64")
                 close = batch["close"].to_numpy()
                 last_start = ts - np.mod(ts, slide_us)
                 if next_start is None and len(ts):
@@ -142,7 +144,7 @@ def moving_average_with_idle(
 
     return (
         ticks.withWatermark("ts", watermark)
-        .select("symbol", "ts", "close")
+        .select("symbol", "ts", F.unix_micros("ts").alias("ts_us"), "close")
         .groupBy("symbol")
         .applyInPandasWithState(
             advance, IDLE_OUTPUT_SCHEMA, IDLE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
