@@ -140,3 +140,26 @@ def test_partitioned_export_rewrites_one_date(spark, golden_folder, scratch):
     other = ticks.withColumn("ts", F.col("ts") + F.expr("INTERVAL 1 DAY"))
     history.export_by_date(other, path)
     assert spark.read.schema(history.EXPORT_SCHEMA).parquet(path).count() == 1 + len(TICKS)
+
+
+def test_idle_stream_with_one_row_arrow_batches(spark, scratch):
+    """A symbol's rows arrive over several Arrow batches, latest first."""
+    source = f"{scratch}/reversed"
+    land(spark, source, list(reversed(TICKS)), 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        ticks = jobs.accepted_ticks(message_stream(spark, source, table="*"))
+        query = (
+            state.moving_average_with_idle(ticks)
+            .writeStream.format("memory")
+            .queryName("idle_reversed")
+            .outputMode("append")
+            .option("checkpointLocation", f"{scratch}/ck_reversed")
+            .trigger(availableNow=True)
+            .start()
+        )
+        await_all([query])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in spark.table("idle_reversed").collect()}
+    assert got == {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00", "BBB", 2), ("10:00", "CCC", 1)}

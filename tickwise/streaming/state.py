@@ -104,13 +104,15 @@ def moving_average_with_idle(
         else:
             next_start, open_windows = None, {}
         watermark_us = state.getCurrentWatermarkMs() * 1000
+        earliest = None
         if not state.hasTimedOut:
             for batch in batches:
                 ts = batch["ts_us"].to_numpy(dtype="int64")
                 close = batch["close"].to_numpy()
                 last_start = ts - np.mod(ts, slide_us)
-                if next_start is None and len(ts):
-                    next_start = int(last_start.min()) - (windows_per_tick - 1) * slide_us
+                if len(ts):
+                    low = int(last_start.min())
+                    earliest = low if earliest is None else min(earliest, low)
                 for k in range(windows_per_tick):
                     start = last_start - k * slide_us
                     live = start + size_us > watermark_us
@@ -120,7 +122,10 @@ def moving_average_with_idle(
                         old_sum, old_n = open_windows.get(int(s), (Decimal(0), 0))
                         open_windows[int(s)] = (old_sum + total, old_n + len(group))
         if next_start is None:
-            return
+            if earliest is None:
+                return
+            # A new symbol: its first window is the first one holding its earliest tick.
+            next_start = earliest - (windows_per_tick - 1) * slide_us
         rows = []
         while next_start + size_us <= watermark_us:
             total, n = open_windows.pop(next_start, (Decimal(0), 0))
