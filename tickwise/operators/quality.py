@@ -105,7 +105,7 @@ def late_ticks(
     size: str = "10 minutes",
     slide: str = "5 minutes",
     watermark_delay_s: int = 60,
-    bucket_s: int = 60,
+    bucket_s: int = 1,
 ) -> DataFrame:
     """Tick windows a watermark of ``watermark_delay_s`` closes before the tick arrives.
 
@@ -113,7 +113,8 @@ def late_ticks(
     tick, H is the greatest payload time among ticks of strictly earlier messages; every
     window holding the tick that ends at or before H minus the delay was missed. The running
     maximum is computed per arrival bucket of ``bucket_s`` seconds and stitched across
-    buckets, so no single task scans the whole sequence.
+    buckets, so no single task scans the whole sequence: a task holds one bucket's arrivals,
+    and the stitching scan holds one row per bucket.
     """
     order_cols = ["timestamp", "partition", "offset", "topic"]
     staged = ticks.withColumn("_bucket", floor_time(F.col("timestamp"), bucket_s))

@@ -43,7 +43,7 @@ def _stitch(decay: float):
     return run
 
 
-def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds: int = 60) -> DataFrame:
+def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds: int = 10) -> DataFrame:
     """Per tick, the EMA of its symbol's close in time order: ema = a*close + (1-a)*previous.
 
     ``a = 2 / (span + 1)``; the first tick's EMA is its close. Ticks are cut into blocks of
@@ -92,7 +92,7 @@ def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds:
     return joined.select("t.topic", "t.partition", "t.offset", "t.symbol", "t.ts", ema.alias("ema"))
 
 
-def max_drawdown(ticks: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def max_drawdown(ticks: DataFrame, chunk_seconds: int = 10) -> DataFrame:
     """Per symbol and UTC day, the largest fall of close from its running peak.
 
     drawdown = (peak - close) / peak while the peak is positive, else 0; the peak includes

@@ -24,7 +24,7 @@ def build_session(
     """Build (or get) a session with the settings every tickwise job expects.
 
     Times are UTC, AQE is on so shuffle partitions coalesce and skewed partitions split at
-    run time, and the web UI is off. ``shuffle_partitions`` should be sized so that one
+    run time, stream state lives in RocksDB, and the web UI is off. ``shuffle_partitions`` should be sized so that one
     shuffle partition holds roughly 100-200 MB at the target data volume.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -36,6 +36,10 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream state (window sums, per-tick and per-symbol state) kept off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions is not None:
