@@ -68,10 +68,12 @@ def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds:
     )
     scaled = F.sum(F.col("close") * F.pow(F.lit(decay), -F.col("_p"))).over(in_block)
     local = ranked.withColumn("_local", F.lit(a) * F.pow(F.lit(decay), F.col("_p")) * scaled)
+    # Counting "topic" (never null) rather than rows keeps this branch reading the same
+    # columns as the final join, so Spark reuses the decoded, partitioned ticks for both.
     blocks = local.groupBy("symbol", "_chunk", "_block").agg(
         F.max_by("_local", "_p").alias("_last_local"),
         F.min_by("close", "_p").alias("_first_close"),
-        F.count(F.lit(1)).alias("_len"),
+        F.count("topic").alias("_len"),
     )
     before_schema = T.StructType(
         [
