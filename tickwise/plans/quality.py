@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import quality
-from tickwise.operators.decoding import decode_messages, decode_rejects as rejects_of
+from tickwise.operators.decoding import decode_file_lines, decode_messages, decode_rejects as rejects_of
 from tickwise.operators.windows import utc_date, window_column
+from tickwise.plans import history
 from tickwise.plans.reference_sql import with_ticks
 from tickwise.plans.windows import topic_ticks
 from tickwise.schemas import MESSAGE_KEY
-from tickwise.sources.tables import read_instruments, read_messages
+from tickwise.sources.tables import read_file_lines, read_instruments, read_messages
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +126,25 @@ def resent_tick_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return per_key.filter(F.col("versions") >= 2)
 
 
+def quarantine_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender (topic partition or landed file) and reject reason: rejects and their share.
+
+    ``source`` is ``topic/<topic>/<partition>`` or ``file/<path>``; ``total`` counts all
+    decoded messages or non-blank lines of that source, accepted or not.
+    """
+    topic = decode_messages(read_messages(spark, folder)).select(
+        F.concat_ws("/", F.lit("topic"), F.col("topic"), F.col("partition").cast("string")).alias("source"), "reason"
+    )
+    files = decode_file_lines(read_file_lines(spark, folder)).select(
+        F.concat(F.lit("file/"), F.col("path")).alias("source"), "reason"
+    )
+    counts = topic.unionByName(files).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.withColumn("total", F.sum("n").over(Window.partitionBy("source")))
+    return totals.filter(F.col("reason").isNotNull()).select(
+        "source", "reason", "n", "total", (F.col("n") / F.col("total")).alias("share")
+    )
+
+
 def late_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks a 1-minute watermark excludes from a sliding window, with their lateness."""
     return quality.late_ticks(topic_ticks(spark, folder, keep=("timestamp",)))
@@ -189,3 +209,12 @@ LATE_TICK_AUDIT_SQL = with_ticks(
              FROM range(2) r(i)) w
     WHERE h IS NOT NULL AND window_end <= h"""
 )
+QUARANTINE_BY_SOURCE_SQL = with_ticks(
+    """SELECT source, reason, n, total, n / total AS share
+    FROM (SELECT source, reason, n, sum(n) OVER (PARTITION BY source) AS total
+          FROM (SELECT source, reason, count(*) AS n FROM (
+                  SELECT 'topic/' || topic || '/' || CAST("partition" AS VARCHAR) AS source, reason FROM decoded
+                  UNION ALL SELECT 'file/' || path, reason FROM file_decoded) GROUP BY ALL))
+    WHERE reason IS NOT NULL""",
+    history.FILE_DECODED_CTES,
+)
