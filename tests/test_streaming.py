@@ -105,19 +105,21 @@ def test_idle_stream_matches_batch_on_closed_windows(spark, golden_folder, scrat
     assert got == {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00", "BBB", 2), ("10:00", "CCC", 1)}
 
 
-def test_first_copies(spark, scratch):
-    rows = [message(i, TICKS[0]) for i in range(3)] + [message(3, TICKS[1])]
+def test_first_copies_across_batches(spark, scratch):
+    source, output = f"{scratch}/dupes", f"{scratch}/firsts"
+    first = [message(i, TICKS[0]) for i in range(3)] + [message(3, TICKS[1])]
     # Made-up retries: the same tick three times; the copy at offset 1 arrived first.
-    rows[1] = rows[1][:5] + (rows[1][5] - dt.timedelta(seconds=5),) + rows[1][6:]
-    source = f"{scratch}/dupes"
-    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(source)
+    first[1] = first[1][:5] + (first[1][5] - dt.timedelta(seconds=5),) + first[1][6:]
+    spark.createDataFrame(first, MESSAGE_SCHEMA).write.parquet(source)
     ticks = jobs.accepted_ticks(message_stream(spark, source, table="*"))
-    query = (
-        state.first_copies(ticks).writeStream.format("memory").queryName("firsts").outputMode("append")
-        .option("checkpointLocation", f"{scratch}/ck_firsts").trigger(availableNow=True).start()
-    )
-    await_all([query])
-    assert sorted(r.offset for r in spark.table("firsts").collect()) == [1, 3]
+    await_all([tables.first_copies_job(ticks, f"{output}/table", f"{output}/ck")])
+    # A later batch brings one more copy of the first tick and a new tick.
+    second = [message(10, TICKS[0]), message(11, TICKS[2])]
+    spark.createDataFrame(second, MESSAGE_SCHEMA).write.mode("append").parquet(source)
+    ticks = jobs.accepted_ticks(message_stream(spark, source, table="*"))
+    await_all([tables.first_copies_job(ticks, f"{output}/table", f"{output}/ck")])
+    kept = tables.read_first_copies(spark, f"{output}/table").collect()
+    assert sorted(r.offset for r in kept) == [1, 3, 11]
 
 
 def test_moving_average_upsert_is_idempotent(spark, golden_folder, scratch):

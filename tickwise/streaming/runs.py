@@ -146,20 +146,12 @@ def stream_fanout(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def stream_dedupe_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """First copies of repeated ticks, streamed with per-tick state."""
+    """First copies of repeated ticks, streamed into a table of first copies."""
     output = output or run_folder(spark, "stream_dedupe_ticks")
     ticks = jobs.accepted_ticks(message_stream(spark, folder))
-    query = (
-        state.first_copies(ticks)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{output}/first_copies")
-        .option("checkpointLocation", f"{output}/_checkpoints/first_copies")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    await_all([query])
-    return spark.read.parquet(f"{output}/first_copies").select(*MESSAGE_KEY, *TICK_COLUMNS)
+    table = f"{output}/first_copies"
+    await_all([tables.first_copies_job(ticks, table, f"{output}/_checkpoints/first_copies")])
+    return tables.read_first_copies(spark, table).select(*MESSAGE_KEY, *TICK_COLUMNS)
 
 
 def stream_idle_symbols(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

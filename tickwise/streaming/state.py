@@ -1,4 +1,4 @@
-"""Custom stateful stream operators, built on ``applyInPandasWithState``.
+"""A custom stateful stream operator, built on ``applyInPandasWithState``.
 
 State lives in Spark's state store and is checkpointed with the query, so a restart
 continues with the same state. A key's rows reach its function as an iterator of Arrow
@@ -19,45 +19,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, interval_seconds
-from tickwise.schemas import TICK_COLUMNS, TICK_SCHEMA
-
-FIRST_COPY_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        *TICK_SCHEMA.fields,
-    ]
-)
-
-
-def first_copies(ticks: DataFrame) -> DataFrame:
-    """Streaming removal of repeated ticks, keeping each tick's first copy.
-
-    Copies agree on symbol (null equal to null), time and all five bar fields. The first
-    copy has the earliest arrival time, then the smaller partition, then offset; later
-    batches bring later arrivals, so a key seen before emits nothing again. State is one
-    flag per distinct tick; a large deployment should use the RocksDB state store.
-    """
-    order = ["_arrival_us", "partition", "offset"]
-    out_cols = [f.name for f in FIRST_COPY_SCHEMA.fields]
-
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for batch in batches:
-            head = batch.sort_values(order, kind="stable").iloc[:1]
-            if best is None or tuple(head[order].iloc[0]) < tuple(best[order].iloc[0]):
-                best = head
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        yield best[out_cols]
-
-    keyed = ticks.select(*out_cols, F.unix_micros("timestamp").alias("_arrival_us"))
-    return keyed.groupBy(*TICK_COLUMNS).applyInPandasWithState(
-        keep_first, FIRST_COPY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
 
 IDLE_OUTPUT_SCHEMA = T.StructType(
     [
