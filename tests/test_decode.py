@@ -128,3 +128,10 @@ def test_decode_parses_once(spark):
     plan = ticks._jdf.queryExecution().executedPlan().toString()
     assert plan.count(" AS _msg#") == 1
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_fail_mode_stops_at_a_bad_message(spark):
+    good = '{"symbol":"A","timestamp":"2024-01-01 10:00:00","priceData":{"close":1}}'
+    assert decode_messages(_messages(spark, [good]), on_error="fail").count() == 1
+    with pytest.raises(Exception, match="undecodable tick message at t/0/1: malformed"):
+        decode_messages(_messages(spark, [good, "{"]), on_error="fail").collect()

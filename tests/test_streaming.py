@@ -165,3 +165,11 @@ def test_idle_stream_with_one_row_arrow_batches(spark, scratch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     got = {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in spark.table("idle_reversed").collect()}
     assert got == {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00", "BBB", 2), ("10:00", "CCC", 1)}
+
+
+def test_console_sink_runs_to_completion(spark, golden_folder):
+    ticks = jobs.accepted_ticks(message_stream(spark, golden_folder))
+    query = jobs.console(jobs.moving_average_rows(jobs.window_sums(ticks)), jobs.AVAILABLE_NOW)
+    await_all([query])
+    assert query.exception() is None
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(TICKS)

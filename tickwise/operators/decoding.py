@@ -20,15 +20,27 @@ DECODED_TICK_COLUMNS = (*MESSAGE_KEY, *TICK_COLUMNS)
 BYTE_ORDER_MARK = "﻿"
 
 
-def decode_messages(messages: DataFrame, payload_time: bool = True) -> DataFrame:
+def decode_messages(messages: DataFrame, payload_time: bool = True, on_error: str = "quarantine") -> DataFrame:
     """Messages with decoded tick columns and ``reason`` (null when accepted).
 
     With ``payload_time=False`` the payload time is not required: ``ts`` then holds the
     broker arrival time (``timestamp``), as the original feed job windows on arrival.
+    ``on_error="fail"`` makes the first undecodable message fail the job, naming its
+    position and reason, instead of setting it aside.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     decoded = decode_stages(messages, "value", payload_time=payload_time)
     if not payload_time:
         decoded = decoded.withColumn("ts", F.col("timestamp"))
+    if on_error == "fail":
+        message = F.concat(
+            F.lit("undecodable tick message at "),
+            F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")),
+            F.lit(": "),
+            F.col("reason"),
+        )
+        decoded = decoded.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)))
     return decoded
 
 

@@ -42,6 +42,18 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, mode: str =
     return writer.start()
 
 
+def console(df: DataFrame, trigger: dict, rows: int = 10, mode: str = "append") -> StreamingQuery:
+    """Print each micro-batch's first ``rows`` rows, for watching a job by eye."""
+    return (
+        df.writeStream.format("console")
+        .outputMode(mode)
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def split_stream(decoded: DataFrame, key: tuple[str, ...], raw: str) -> DataFrame:
     """Decoded rows tagged ``table`` = ticks or quarantine; rejects keep reason and raw text."""
     return decoded.select(
