@@ -173,3 +173,23 @@ def test_console_sink_runs_to_completion(spark, golden_folder):
     await_all([query])
     assert query.exception() is None
     assert sum(p["numInputRows"] for p in query.recentProgress) == len(TICKS)
+
+
+def test_pane_roll_up_equals_direct_windows(spark, golden_folder, medium, scratch):
+    for folder in (golden_folder, medium):
+        ticks = jobs.accepted_ticks(message_stream(spark, folder))
+        name = f"panes_{abs(hash(folder))}"
+        query = (
+            jobs.moving_average_rows(jobs.pane_window_sums(ticks, "30 minutes"))
+            .writeStream.format("memory")
+            .queryName(name)
+            .outputMode("append")
+            .option("checkpointLocation", f"{scratch}/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        await_all([query])
+        rolled = spark.table(name)
+        direct = windows.moving_average(spark, folder, size="30 minutes")
+        assert rolled.count() > 0
+        assert rolled.exceptAll(direct).count() == 0

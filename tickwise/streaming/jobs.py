@@ -111,6 +111,31 @@ def window_sums(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT
     )
 
 
+def pane_window_sums(
+    ticks: DataFrame, size: str = DEFAULT_SIZE, pane: str = DEFAULT_SLIDE, watermark: str = WATERMARK
+) -> DataFrame:
+    """Streaming window sums rolled up from tumbling pane sums.
+
+    Ticks are summed once into panes as wide as the slide; each closed pane then adds into
+    the ``size`` windows that contain it, found from the pane's last instant. Every window
+    size reuses the same pane aggregation, and each tick is expanded once, not once per
+    window holding it.
+    """
+    panes = (
+        ticks.withWatermark("ts", watermark)
+        .groupBy(F.window("ts", pane).alias("pane"), "symbol")
+        .agg(
+            exact_sum("close").alias("sum_close"),
+            exact_sum("open").alias("sum_open"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    rolled = panes.groupBy(F.window(F.window_time("pane"), size, pane).alias("window"), "symbol").agg(
+        F.sum("sum_close").alias("sum_close"), F.sum("sum_open").alias("sum_open"), F.sum("n").alias("n")
+    )
+    return rolled
+
+
 def moving_average_rows(sums: DataFrame) -> DataFrame:
     return sums.select(
         F.col("window.start").alias("window_start"),
