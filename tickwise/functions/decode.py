@@ -32,7 +32,6 @@ JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 # Accepted payload time: yyyy-MM-dd, space or T, HH:mm:ss, optional fraction,
 # optional Z or +-HH:mm offset; without an offset the time is UTC.
 PAYLOAD_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
-TIME_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})"
 
 # Prices of this magnitude or more are rejected; smaller ones fit EXACT_DECIMAL.
 PRICE_LIMIT = 1e16
@@ -56,7 +55,9 @@ def parse_payload_time(text: Column) -> Column:
     times (February 30, hour 24). Text without an offset is read as UTC, whatever the
     session time zone.
     """
-    zoned = F.when(text.rlike(TIME_ZONE_SUFFIX + r"\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    # On text of the accepted form an offset is a final Z or a sign six characters from the end.
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_full(PAYLOAD_TIME)), zoned.try_cast("timestamp"))
 
 
@@ -70,10 +71,11 @@ def _parsed_message(value: Column) -> Column:
 
 
 def _single_value(value: Column, parsed: Column) -> Column:
-    """True when the bracketed parse holds exactly one value and nothing trails it."""
-    one_element = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(
-        parsed, "$[1]", "variant"
-    ).isNull()
+    """True when the bracketed parse holds at most one value and nothing trails it.
+
+    Used together with a check that the first element is an object.
+    """
+    one_element = F.try_variant_get(parsed, "$[1]", "variant").isNull()
     closed_in_object = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}"))).isNotNull()
     return one_element & (~value.contains("]") | closed_in_object)
 

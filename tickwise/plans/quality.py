@@ -192,7 +192,7 @@ ARRIVAL_DELAY_STATS_SQL = with_ticks(
     FROM (SELECT symbol, epoch("timestamp" - ts) AS d FROM ticks) GROUP BY symbol"""
 )
 DUPLICATE_PAYLOAD_REPORT_SQL = """SELECT value, count(*) AS copies, count(DISTINCT "partition") AS partitions,
-  min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+  timezone('UTC', min("timestamp")) AS first_arrival, timezone('UTC', max("timestamp")) AS last_arrival
 FROM tick_messages WHERE value IS NOT NULL AND value <> '' GROUP BY value HAVING count(*) >= 2"""
 RESENT_TICK_CONFLICTS_SQL = with_ticks(
     """SELECT symbol, ts, count(DISTINCT ("open", high, low, "close", volume)) AS versions, count(*) AS messages,
