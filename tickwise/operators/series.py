@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.windows import floor_time, utc_date
+from tickwise.session import run_folder
 
 # Order of ticks within a symbol: time, then message position.
 TICK_ORDER = ("ts", "partition", "offset")
@@ -51,6 +52,8 @@ def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds:
     ``a (1-a)^p * sum_{j<=p} close_j (1-a)^-j``, a running sum in the JVM. The true EMA
     adds ``(1-a)^p`` times the EMA before the block, found by folding one summary row per
     block, per symbol: a number of rows bounded by the time span and ticks / EMA_BLOCK.
+    The block-local values are written once, under the shared checkpoint folder, when the
+    function is called.
     """
     a = 2.0 / (span + 1)
     decay = 1.0 - a
@@ -68,12 +71,15 @@ def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds:
     )
     scaled = F.sum(F.col("close") * F.pow(F.lit(decay), -F.col("_p"))).over(in_block)
     local = ranked.withColumn("_local", F.lit(a) * F.pow(F.lit(decay), F.col("_p")) * scaled)
-    # Counting "topic" (never null) rather than rows keeps this branch reading the same
-    # columns as the final join, so Spark reuses the decoded, partitioned ticks for both.
+    # Both the block summaries and the final join read the block-local values: write them
+    # once to the shared checkpoint folder rather than decode and rank the ticks twice.
+    path = run_folder(ticks.sparkSession, "ema_blocks")
+    local.write.parquet(path)
+    local = ticks.sparkSession.read.parquet(path)
     blocks = local.groupBy("symbol", "_chunk", "_block").agg(
         F.max_by("_local", "_p").alias("_last_local"),
         F.min_by("close", "_p").alias("_first_close"),
-        F.count("topic").alias("_len"),
+        F.count(F.lit(1)).alias("_len"),
     )
     before_schema = T.StructType(
         [
