@@ -25,6 +25,7 @@ from tickwise.operators.windows import (
     with_windows,
 )
 from tickwise.plans.reference_sql import sliding_windows, with_ticks
+from tickwise.sources import store
 from tickwise.sources.tables import read_instruments, read_messages
 
 
@@ -238,7 +239,7 @@ def pane_table(spark: SparkSession, folder: str, panes_path: str | None = None)
 
     A pane table that already exists at ``panes_path`` is reused as it is.
     """
-    if panes_path is not None and _exists(spark, panes_path):
+    if panes_path is not None and store.path_exists(spark, panes_path):
         return spark.read.parquet(panes_path)
     panes = aggregates.pane_sums(topic_ticks(spark, folder))
     if panes_path is None:
@@ -247,13 +248,6 @@ def pane_table(spark: SparkSession, folder: str, panes_path: str | None = None)
     return spark.read.parquet(panes_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def symbol_activity_summary(spark: SparkSession, folder: str, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE) -> DataFrame:
     """One row per symbol: ticks, first and last time, mean close, volume, active windows."""
     ticks = topic_ticks(spark, folder)
