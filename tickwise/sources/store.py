@@ -4,7 +4,8 @@ Without a transactional table format, an upsert rewrites only the partitions it
 The merged partitions are first written to a staging folder, then copied over the target
 with dynamic partition overwrite, because Spark cannot overwrite a folder it is reading.
 A job that dies between the two steps leaves the target unchanged or partly replaced by
-complete partitions; re-running the copy from the staging folder finishes it.
+complete partitions; re-running the copy from the staging folder finishes it. The staging
+copy is deleted once the target holds it.
 """
 
 from __future__ import annotations
@@ -58,3 +59,11 @@ def replace_partitions(
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     write_new(merged, staging, partition_by)
     overwrite_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
+    _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module created in the same call (the staging copy)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
