@@ -193,3 +193,18 @@ def test_pane_roll_up_equals_direct_windows(spark, golden_folder, medium, scratc
         direct = windows.moving_average(spark, folder, size="30 minutes")
         assert rolled.count() > 0
         assert rolled.exceptAll(direct).count() == 0
+
+
+def test_kafka_subscription_options():
+    from tickwise.sources.topic import kafka_options
+
+    options = kafka_options("broker:9092", "prices", starting_offsets="earliest", max_offsets_per_trigger=1000, min_partitions=64)
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "prices",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+        "minPartitions": "64",
+    }
+    assert not any(key.startswith(("group.id", "kafka.group.id", "key.deserializer", "enable.auto.commit")) for key in options)
