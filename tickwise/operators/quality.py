@@ -114,15 +114,11 @@ def late_ticks(
     window holding the tick that ends at or before H minus the delay was missed. The running
     maximum is computed per arrival bucket of ``bucket_s`` seconds and stitched across
     buckets, so no single task scans the whole sequence: a task holds one bucket's arrivals,
-    and the stitching scan holds one row per bucket.
+    and the stitching scans hold one row per bucket of an hour, then one row per hour.
     """
     order_cols = ["timestamp", "partition", "offset", "topic"]
     staged = ticks.withColumn("_bucket", floor_time(F.col("timestamp"), bucket_s))
-    bucket_max = staged.groupBy("_bucket").agg(F.max("ts").alias("_bucket_max"))
-    earlier_buckets = bucket_max.withColumn(
-        "_before",
-        F.max("_bucket_max").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", "_before")
+    earlier_buckets = _max_before(staged.groupBy("_bucket").agg(F.max("ts").alias("_bucket_max")))
     within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     running = staged.withColumn("_within", F.max("ts").over(within)).join(earlier_buckets, "_bucket")
     high = F.greatest(F.col("_within"), F.col("_before"))
@@ -143,6 +139,26 @@ def late_ticks(
     )
 
 
+def _max_before(buckets: DataFrame, group_s: int = 3600) -> DataFrame:
+    """Per bucket, the greatest ``_bucket_max`` of all earlier buckets, as ``_before``.
+
+    A two-level scan: within each hour of buckets, then across hours, so the only window
+    without a partition key runs over one row per hour.
+    """
+    earlier = Window.unboundedPreceding
+    hours = buckets.withColumn("_group", floor_time(F.col("_bucket"), group_s))
+    in_group = hours.withColumn(
+        "_before_in_group",
+        F.max("_bucket_max").over(Window.partitionBy("_group").orderBy("_bucket").rowsBetween(earlier, -1)),
+    )
+    groups = hours.groupBy("_group").agg(F.max("_bucket_max").alias("_group_max"))
+    before_groups = groups.withColumn(
+        "_before_group", F.max("_group_max").over(Window.orderBy("_group").rowsBetween(earlier, -1))
+    ).select("_group", "_before_group")
+    joined = in_group.join(before_groups, "_group")
+    return joined.select("_bucket", F.greatest("_before_in_group", "_before_group").alias("_before"))
+
+
 def delay_seconds(ticks: DataFrame) -> Column:
     """Arrival time minus payload time, in seconds."""
     return (F.unix_micros("timestamp") - F.unix_micros("ts")) / 1e6
