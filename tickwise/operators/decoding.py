@@ -24,7 +24,7 @@ def decode_messages(messages: DataFrame, payload_time: bool = True, on_error: st
     """Messages with decoded tick columns and ``reason`` (null when accepted).
 
     With ``payload_time=False`` the payload time is not required: ``ts`` then holds the
-    broker arrival time (``timestamp``), as the original feed job windows on arrival.
+    broker arrival time (``timestamp``), for jobs that window on arrival.
     ``on_error="fail"`` makes the first undecodable message fail the job, naming its
     position and reason, instead of setting it aside.
     """

@@ -2,7 +2,7 @@
 
 Every job reads the topic table in ``folder``, decodes it (``topic_ticks``) and computes
 per-symbol window analytics. Windows default to 10 minutes sliding by 5, on payload time;
-the ``arrival_*`` jobs window on broker arrival time, as the original feed job did.
+the ``arrival_*`` jobs window on broker arrival time, the time a message was fetched.
 """
 
 from __future__ import annotations
