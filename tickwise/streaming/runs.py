@@ -72,7 +72,12 @@ def feed_preview_job(spark: SparkSession, folder: str, output: str | None = None
 
 
 def record_batch_counts(spark: SparkSession, query: StreamingQuery, metric: str, path: str) -> DataFrame:
-    """Write each micro-batch's observed tick count as (batch_id, ticks) rows."""
+    """Write each micro-batch's observed tick count as (batch_id, ticks) rows.
+
+    Counts come from the query's recent progress reports, of which Spark keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` (100 by default); a replay with more
+    micro-batches should raise that setting or record the metric from a query listener.
+    """
     counts = [
         (int(progress["batchId"]), int(progress["observedMetrics"][metric]["ticks"]))
         for progress in query.recentProgress
