@@ -111,3 +111,35 @@ def test_max_drawdown_against_pandas(spark, odd, ticks_frame):
         n, worst = expected[("\u0000null" if row.symbol is None else row.symbol, row.trade_date)]
         assert row.n == n
         assert row.max_drawdown == pytest.approx(worst, abs=1e-12)
+
+
+def test_ema_stitches_many_small_blocks(spark, odd, ticks_frame):
+    from tickwise.operators import series as series_operators
+
+    ticks = topic_ticks(spark, odd)
+    result = series_operators.exponential_moving_average(ticks, chunk_seconds=3600, block_size=3).toPandas()
+    a = 2 / 21
+    expected = {}
+    for _, group in ticks_frame.sort_values(["ts", "partition", "offset"], kind="stable").groupby("key", sort=False):
+        ema = None
+        for row in group.itertuples():
+            ema = row.close if ema is None else a * row.close + (1 - a) * ema
+            expected[(row.partition, row.offset)] = ema
+    for row in result.itertuples():
+        assert row.ema == pytest.approx(expected[(row.partition, row.offset)], rel=1e-9, abs=1e-9)
+
+
+def test_offset_gaps_across_small_blocks(spark, odd):
+    from tickwise.operators.quality import offset_gaps
+    from tickwise.sources.tables import read_messages
+
+    messages = read_messages(spark, odd)
+    small = offset_gaps(messages, block_size=7).toPandas()
+    offsets = messages.select("topic", "partition", "offset").toPandas().sort_values(["topic", "partition", "offset"])
+    expected = set()
+    for (topic, part), group in offsets.groupby(["topic", "partition"]):
+        values = group["offset"].to_numpy()
+        for prev, cur in zip(values[:-1], values[1:]):
+            if cur - prev > 1:
+                expected.add((topic, part, prev + 1, cur - 1, cur - prev - 1))
+    assert set(map(tuple, small[["topic", "partition", "gap_start", "gap_end", "missing"]].itertuples(index=False))) == expected

@@ -44,17 +44,21 @@ def _stitch(decay: float):
     return run
 
 
-def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds: int = 10) -> DataFrame:
+def exponential_moving_average(
+    ticks: DataFrame, span: int = 20, chunk_seconds: int = 10, block_size: int = EMA_BLOCK
+) -> DataFrame:
     """Per tick, the EMA of its symbol's close in time order: ema = a*close + (1-a)*previous.
 
     ``a = 2 / (span + 1)``; the first tick's EMA is its close. Ticks are cut into blocks of
-    at most ``EMA_BLOCK`` within a time chunk. Inside a block the EMA started from zero is
+    at most ``block_size`` (at most ``EMA_BLOCK``) within a time chunk. Inside a block the EMA started from zero is
     ``a (1-a)^p * sum_{j<=p} close_j (1-a)^-j``, a running sum in the JVM. The true EMA
     adds ``(1-a)^p`` times the EMA before the block, found by folding one summary row per
     block, per symbol: a number of rows bounded by the time span and ticks / EMA_BLOCK.
     The block-local values are written once, under the shared checkpoint folder, when the
     function is called.
     """
+    if not 0 < block_size <= EMA_BLOCK:
+        raise ValueError(f"block_size must be between 1 and {EMA_BLOCK}")
     a = 2.0 / (span + 1)
     decay = 1.0 - a
     chunked = ticks.select("topic", "partition", "offset", "symbol", "ts", "close").withColumn(
@@ -62,7 +66,7 @@ def exponential_moving_average(ticks: DataFrame, span: int = 20, chunk_seconds:
     )
     in_chunk = Window.partitionBy("symbol", "_chunk").orderBy(*TICK_ORDER)
     ranked = chunked.withColumn("_rn", F.row_number().over(in_chunk) - 1).withColumns(
-        {"_block": F.floor(F.col("_rn") / EMA_BLOCK), "_p": F.col("_rn") % EMA_BLOCK + 1}
+        {"_block": F.floor(F.col("_rn") / block_size), "_p": F.col("_rn") % block_size + 1}
     )
     in_block = (
         Window.partitionBy("symbol", "_chunk", "_block")
