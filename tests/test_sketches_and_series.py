@@ -143,3 +143,24 @@ def test_offset_gaps_across_small_blocks(spark, odd):
             if cur - prev > 1:
                 expected.add((topic, part, prev + 1, cur - 1, cur - prev - 1))
     assert set(map(tuple, small[["topic", "partition", "gap_start", "gap_end", "missing"]].itertuples(index=False))) == expected
+
+
+def test_heavy_hitters_under_skew_with_pruning(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.sketches import heavy_hitters
+
+    # Made-up items: one holds a third of the rows, a few hold 1-3 %, thousands are rare.
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
+        .when(F.col("id") % 50 == 1, F.lit("ONE"))
+        .when(F.col("id") % 40 == 2, F.lit("TWO"))
+        .when(F.col("id") % 400 == 5, F.lit("HALF"))
+        .otherwise(F.concat(F.lit("R"), (F.col("id") % 5000).cast("string")))
+        .alias("item")
+    ).repartition(6)
+    exact = rows.groupBy("item").count().toPandas().set_index("item")["count"] / 300_000
+    found = heavy_hitters(rows, "item", min_share=0.01, k=120).toPandas().set_index("item")["share"]
+    assert set(exact[exact >= 0.01].index) <= set(found.index)
+    assert all(exact[item] >= 0.005 for item in found.index)
+    assert all(abs(found[item] - exact[item]) <= 0.005 for item in found.index)
