@@ -135,3 +135,12 @@ def test_fail_mode_stops_at_a_bad_message(spark):
     assert decode_messages(_messages(spark, [good]), on_error="fail").count() == 1
     with pytest.raises(Exception, match="undecodable tick message at t/0/1: malformed"):
         decode_messages(_messages(spark, [good, "{"]), on_error="fail").collect()
+
+
+def test_spread_only_under_split_input(spark):
+    from tickwise.functions.decode import spread
+
+    few = _messages(spark, [v for v, _ in CASES]).coalesce(1)
+    many = _messages(spark, [v for v, _ in CASES] * 10).repartition(64)
+    assert "RoundRobinPartitioning" in spread(few)._jdf.queryExecution().executedPlan().toString()
+    assert spread(many).rdd.getNumPartitions() == 64

@@ -164,3 +164,13 @@ def test_heavy_hitters_under_skew_with_pruning(spark):
     assert set(exact[exact >= 0.01].index) <= set(found.index)
     assert all(exact[item] >= 0.005 for item in found.index)
     assert all(abs(found[item] - exact[item]) <= 0.005 for item in found.index)
+
+
+def test_normalized_symbols_are_fixed_points(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.quality import nfkc_upper_trimmed
+
+    variants = quality.symbol_variant_conflicts(spark, odd)
+    again = variants.select("normalized", nfkc_upper_trimmed("normalized").alias("twice"))
+    assert again.filter(F.col("normalized") != F.col("twice")).count() == 0
