@@ -144,3 +144,13 @@ def test_spread_only_under_split_input(spark):
     many = _messages(spark, [v for v, _ in CASES] * 10).repartition(64)
     assert "RoundRobinPartitioning" in spread(few)._jdf.queryExecution().executedPlan().toString()
     assert spread(many).rdd.getNumPartitions() == 64
+
+
+def test_archive_load_quarantines_the_rest(spark, odd, scratch):
+    from tickwise.plans.history import archive_ticks_load, read_split
+    from tickwise.sources.tables import read_archive
+
+    ticks = archive_ticks_load(spark, odd, f"{scratch}/archive")
+    quarantine = read_split(spark, f"{scratch}/archive", "quarantine")
+    assert ticks.count() + quarantine.count() == read_archive(spark, odd).count()
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"bad_time", "no_price"}
