@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickwise.session import run_folder
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -67,3 +69,14 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder in shared storage and read back.
+
+    Cuts the lineage: what is built on the result survives lost executors without
+    recomputing ``df``, and several uses of it compute it once.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/table"
+    write_new(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
