@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import license_scan, quality_rules, source_mixing, url_filters
+from tickwise.llm import decontamination, language_id, license_scan, quality_rules, simhash, source_mixing, url_filters
 
 #: Host, path and action of the crawl rules.
 URL_RULES = (
@@ -42,3 +42,26 @@ def mix_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a 5 : 2 : 1 mix of the sources takes from every document."""
     mixed = source_mixing.mix_sources(spark, table(spark, folder, "documents"))
     return mixed.select("doc_id", *[F.col(c) for c in ("size", "source_size", "target", "taken", "source")])
+
+
+def held_out() -> Column:
+    """A fixed third of all documents, kept from training to measure accuracy."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, folder, "documents")
+    found = language_id.identify(docs.select("doc_id", "text"), language_id.learn(docs.filter(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_distance=4)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and whether that is too much."""
+    found = decontamination.find_contamination(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.drop("spans")
