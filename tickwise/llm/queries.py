@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, language_id, license_scan, quality_rules, simhash, source_mixing, url_filters
+from tickwise.llm import decontamination, html_text, language_id, license_scan, quality_rules, simhash, source_mixing, url_filters
 
 #: Host, path and action of the crawl rules.
 URL_RULES = (
@@ -65,3 +65,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in the benchmark, and whether that is too much."""
     found = decontamination.find_contamination(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.drop("spans")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
