@@ -27,7 +27,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for ahead in range(depth):
         key <<= bits
-        key[: n - ahead] |= text[ahead:]
+        key[: max(n - ahead, 0)] |= text[ahead:]
     order = np.argsort(key)
     rank, places = np.empty(n + 1, np.int64), np.arange(n)
     rank[n] = -1

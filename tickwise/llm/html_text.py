@@ -56,6 +56,9 @@ AROUND = re.compile(
     re.I,
 )
 
+#: Share of the threshold that text beside the path needs; short parts are less dense than the whole.
+SHORTER_PART = 0.4
+
 
 class _Page:
     """DOM of one page, as parallel lists in page order; a parent always stands before its children."""
@@ -179,7 +182,7 @@ class _Page:
             if on_path is None or self.parents[i] == best or i == on_path or self.dropped[i]:
                 continue
             alike = (self.tags[i], self.classes[i]) == (self.tags[on_path], self.classes[on_path])
-            dense = density[i] >= min(threshold, density[on_path])
+            dense = density[i] >= SHORTER_PART * threshold
             if self.tags[i] == "h1" or (dense and (alike or self.tags[i] in ("h2", "p"))):
                 found.add(i)
         return found

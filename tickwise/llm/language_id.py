@@ -88,16 +88,19 @@ class LanguageModel:
 
     def phrases(self, codes: np.ndarray) -> np.ndarray:
         """Phrases that each language needs for each stretch, a column of ``codes`` (a code per row)."""
-        state = np.repeat(self.roots[:, None], codes.shape[1], 1)
+        root = self.roots[:, None]
+        state = np.repeat(root, codes.shape[1], 1)
         count = np.zeros(state.shape, np.int32)
         for row in codes:
             ahead = self.table[state, row]
             missing = ahead < 0
-            count += missing
-            # A new phrase begins with the character that ended the last one.
-            anew = np.maximum(self.table[self.roots[:, None], row], self.roots[:, None])
+            # The next phrase begins with the character that ended the last one; a character
+            # that the sample lacks is a phrase by itself.
+            anew = np.maximum(self.table[root, row], root)
+            count += missing & (state != root)
+            count += missing & (anew == root)
             state = np.where(missing, anew, ahead)
-        return count + (state != self.roots[:, None])
+        return count + (state != root)
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text."""
