@@ -27,6 +27,13 @@ def test_heading_and_sections_beside_the_densest_part():
     assert main_text(page) == "\n".join(["Title", a, b, c])
 
 
+def test_short_article_beside_long_unmarked_text():
+    long = "".join(f"<p>{PARAGRAPH.format(i)}</p>" for i in range(9))
+    assert main_text(f"<body><div class='x'>{long}</div><article>Short news.</article></body>") == "Short news."
+    page = f'<body><div class="header"><p>{PARAGRAPH}</p></div><div class="has-sidebar"><p>Text <b>itself</b></div></body>'
+    assert main_text(page) == "Text itself"
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", " \n ", "<p", "<script>x", "<body><nav>menu</nav></body>")] == [""] * 6
     assert main_text("just text &lt;b&gt;") == "just text <b>"

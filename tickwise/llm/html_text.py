@@ -47,15 +47,14 @@ CLOSED_BY = {
 CLOSERS = frozenset().union(*CLOSED_BY.values())
 #: Elements that an implied end tag does not reach beyond.
 SCOPE = frozenset("html body div article section main aside nav header footer form table ul ol dl blockquote".split())
-#: Parts of class names, ids and roles that mark what surrounds an article.
+#: Parts of class names, ids and roles that mark what surrounds an article ("has-sidebar" does not).
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|banner|"
-    r"(?:site|page)[_-]header|cookies?|consent|notice|newsletter|subscribe|sign-?up|log-?in|comments?|respond|disqus|"
-    r"related|recommended|share|sharing|social|popup|modal|widget|copyright|toolbar|pagination|pager|search|complementary|"
-    r"contentinfo|dialog|alert)(?:$|[\s_-])",
+    r"(?<![^\s_-])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|"
+    r"sidebar|footer|masthead|banner|(?:site|page)[_-]header|cookies?|consent|notice|newsletter|subscribe|sign-?up|log-?in|"
+    r"comments?|respond|disqus|related|recommended|share|sharing|social|popup|modal|widget|copyright|toolbar|pagination|"
+    r"pager|search|complementary|contentinfo|dialog|alert)(?![^\s_-])",
     re.I,
 )
-
 #: Share of the threshold that text beside the path needs; short parts are less dense than the whole.
 SHORTER_PART = 0.4
 
@@ -100,7 +99,8 @@ class _Page:
         names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)) if "=" in attributes else ""
         around = tag in NOT_TEXT or (tag == "header" and not any(self.tags[i] in ("article", "main") for i in stack))
         if names and tag not in ("html", "body", "article", "main"):
-            around = around or AROUND.search(names) is not None
+            top = self.tags[parent] in ("html", "body")
+            around = around or AROUND.search(names) is not None or (top and "header" in names.lower().split())
         elif names and tag == "article":
             around = re.search(r"(?:^|[\s_-])comments?(?:$|[\s_-])", names, re.I) is not None
         self.tags.append(tag)
@@ -163,8 +163,13 @@ class _Page:
         for i in range(1, len(density)):
             if not self.dropped[i]:
                 sums[self.parents[i]] += density[i]
-        best = max(range(len(sums)), key=lambda i: (sums[i], density[i]))
-        if not sums[best]:
+        # Where the page itself says what its article is, only that is searched.
+        inside = [tag in ("article", "main") for tag in self.tags]
+        for i in range(1, len(inside)):
+            inside[i] = not self.dropped[i] and (inside[i] or inside[self.parents[i]])
+        nodes = [i for i in range(len(sums)) if inside[i] and density[i]] or range(len(sums))
+        best = max(nodes, key=lambda i: (sums[i], density[i]))
+        if not sums[best] and not inside[best]:
             return {0}
         path = [best]
         while self.parents[path[-1]] >= 0:
