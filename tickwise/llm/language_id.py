@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.sources.store import written
+
 #: Bound of the training text: so many passages per language, each of at most so many characters.
 PASSAGES = 64
 PASSAGE_CHARS = 512
@@ -162,6 +164,8 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
         F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.xxhash64(text_column).alias("hash")
     )
     chosen = rows.groupBy(F.col("lang").alias("of"), F.pmod("hash", F.lit(PASSAGES))).agg(F.min("hash").alias("least"))
+    # Once written, Spark knows how small this is and leaves the texts where they are.
+    chosen = written(chosen, "language-sample")
     start = F.pmod("hash", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
     passages = (
         rows.join(chosen, (F.col("lang") == F.col("of")) & (F.col("hash") == F.col("least")))
