@@ -15,8 +15,11 @@ from tickwise.sources.store import written
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids; documents without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rejected ids; documents without an id stay.
+
+    The ids are written first: where they are few, Spark then knows it and texts stay in place.
+    """
+    return docs.join(written(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +35,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates."""
-    return simhash.keep_first(docs, simhash.near_duplicates(docs, shingle_words=4, max_distance=4)).select(docs.columns)
+    return _without(docs, simhash.later_copies(simhash.near_duplicates(docs, shingle_words=4, max_distance=4)))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -293,7 +293,6 @@ def near_duplicates(
     )
 
 
-def keep_first(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """``docs`` without those that have a smaller ``doc_id`` in their component; null ids stay."""
-    later = duplicates.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+def later_copies(duplicates: DataFrame) -> DataFrame:
+    """Documents with a smaller ``doc_id`` in their component: all that a group can do without."""
+    return duplicates.filter(F.col("doc_id") != F.col("component_id"))
