@@ -137,13 +137,29 @@ def test_fail_mode_stops_at_a_bad_message(spark):
         decode_messages(_messages(spark, [good, "{"]), on_error="fail").collect()
 
 
-def test_spread_only_under_split_input(spark):
-    from tickwise.functions.decode import spread
+def test_messages_are_dealt_out_only_when_the_session_says_so(spark):
+    from tickwise.functions.decode import DECODE_PARTITIONS_KEY, spread
 
-    few = _messages(spark, [v for v, _ in CASES]).coalesce(1)
-    many = _messages(spark, [v for v, _ in CASES] * 10).repartition(64)
-    assert "RoundRobinPartitioning" in spread(few)._jdf.queryExecution().executedPlan().toString()
-    assert spread(many).rdd.getNumPartitions() == 64
+    messages = _messages(spark, [v for v, _ in CASES]).coalesce(1)
+    assert spread(messages) is messages
+    spark.conf.set(DECODE_PARTITIONS_KEY, "6")
+    try:
+        assert spread(messages).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset(DECODE_PARTITIONS_KEY)
+
+
+def test_numbers_as_shortest_plain_decimals(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.functions.text import plain_number
+
+    cases = {
+        300.0: "300.0", 12.34: "12.34", 0.0: "0.0", 1.2e-22: "0.00000000000000000000012", 1e7: "10000000.0",
+        -1.5e-5: "-0.000015", 123456789.125: "123456789.125", 9.007199254740993e15: "9007199254740992.0", -2.5e9: "-2500000000.0",
+    }
+    rows = spark.createDataFrame([(v,) for v in cases], "v double").select("v", plain_number(F.col("v")).alias("text"))
+    assert {row["v"]: row["text"] for row in rows.collect()} == cases
 
 
 def test_archive_load_quarantines_the_rest(spark, odd, scratch):

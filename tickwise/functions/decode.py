@@ -36,11 +36,11 @@ PAYLOAD_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 # Prices of this magnitude or more are rejected; smaller ones fit EXACT_DECIMAL.
 PRICE_LIMIT = 1e16
 
-# Exact decimal type for price sums: 16 integer digits and 10 decimal places.
+# Decimal type for price sums, exact for prices of up to 10 decimal places.
 EXACT_DECIMAL = "decimal(27,10)"
 
-# Widest decimal with the same scale, for sums of sums.
-WIDE_DECIMAL = "decimal(38,10)"
+# Widest decimal whose differences keep the same scale, for sums of sums.
+WIDE_DECIMAL = "decimal(37,10)"
 
 
 def _full(pattern: str) -> str:
@@ -89,20 +89,18 @@ def _text_of(variant: Column) -> Column:
     return F.try_variant_get(variant, "$", "string")
 
 
+#: Session setting: number of partitions to deal messages out to before they are decoded.
+DECODE_PARTITIONS_KEY = "tickwise.decodePartitions"
+
+
 def spread(df):
-    """Round-robin ``df`` over the cluster's cores when its input has fewer partitions.
+    """Deal ``df`` out to as many partitions as the session's ``tickwise.decodePartitions`` says.
 
-    A Parquet file is split by row group, so a small table of one row group is scanned by
-    one task and would be decoded by that task alone. Input with at least as many
-    partitions as cores, as any large input has, is left as it is, with no shuffle.
-    Streams keep their source partitioning (Kafka's ``minPartitions`` splits offsets).
+    A file is read by as many tasks as it has row groups, so a table of few large row groups
+    keeps most cores idle while it is decoded. Without the setting nothing is shuffled.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores)
-    return df
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS_KEY, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def decode_stages(df, value: str, payload_time: bool = True):

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double read back as its shortest decimal digits, with room for 20 decimal places.
-PLAIN_DECIMAL = "decimal(38,20)"
-
 
 def plain_number(value: Column) -> Column:
     """Shortest plain decimal of a double: at least one digit after the point, no exponent.
 
-    300.0 -> "300.0", 12.34 -> "12.34", 0.0001 -> "0.0001", 1.0E7 -> "10000000.0".
+    300.0 -> "300.0", 12.34 -> "12.34", 1.2E-22 -> "0.00000000000000000000012", 1.0E7 -> "10000000.0".
+    Spark writes a double in as few digits as read back to it, large and small ones with an
+    exponent; here the point is moved to where the exponent puts it.
     """
-    digits = value.cast(PLAIN_DECIMAL).cast("string")
-    trimmed = F.regexp_replace(digits, r"0+\z", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    text = value.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"\.0$|\.", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), "0")
+    large = F.concat(F.left(padded, exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    return F.when(exponent.isNull(), text).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
 
 
 def _quoted_or_null(text: Column) -> Column:

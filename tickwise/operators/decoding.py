@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_stages, parse_payload_time
-from tickwise.schemas import BAR_FIELDS, LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
+from tickwise.schemas import BAR_FIELDS, MESSAGE_KEY, TICK_COLUMNS
 
 DECODED_TICK_COLUMNS = (*MESSAGE_KEY, *TICK_COLUMNS)
 
@@ -82,16 +82,6 @@ def decode_file_lines(lines: DataFrame) -> DataFrame:
     return decode_stages(cleaned, "_clean").drop("_clean")
 
 
-def file_ticks(lines: DataFrame) -> DataFrame:
-    """Accepted ticks of landed files, keyed by path and line number."""
-    return accepted(decode_file_lines(lines)).select(*LINE_KEY, *TICK_COLUMNS)
-
-
-def file_rejects(lines: DataFrame) -> DataFrame:
-    """Rejected lines of landed files with their reason and raw text."""
-    return rejected(decode_file_lines(lines)).select(*LINE_KEY, "reason", "line")
-
-
 def decode_archive(archive: DataFrame) -> DataFrame:
     """Archive rows as flat ticks with ``reason``: ``bad_time`` or ``no_price`` or null.
 
@@ -113,7 +103,3 @@ def decode_archive(archive: DataFrame) -> DataFrame:
 def archive_ticks(archive: DataFrame) -> DataFrame:
     """Accepted archive rows in the flat tick form; repeated rows kept."""
     return accepted(decode_archive(archive)).select(*TICK_COLUMNS)
-
-
-def archive_rejects(archive: DataFrame) -> DataFrame:
-    return rejected(decode_archive(archive)).select("symbol", "time_text", "reason")

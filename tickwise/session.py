@@ -53,14 +53,14 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local-mode session without one (a single machine, as in tests) gets a fresh temporary
-    folder; on a cluster an unset folder is an error, since a machine-local folder would
-    lose work with its executor.
+    Where it is unset, a session that runs in one process (master ``local``, as in tests)
+    gets a temporary folder; on a cluster that is an error, since a machine-local folder
+    would lose work with its executor.
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -71,18 +71,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is configured.
-
-    Meant for tests and single-machine runs; a cluster names its shared folder itself.
-    """
-    try:
-        return checkpoint_root(spark)
-    except ValueError:
-        spark.sparkContext.setCheckpointDir(fallback.rstrip("/"))
-        return checkpoint_root(spark)
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tickwise/{job}/{uuid.uuid4().hex}"

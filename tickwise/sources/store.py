@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder unless it is there."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a new table; fails if something is already there."""
     writer = df.write.mode("errorifexists")

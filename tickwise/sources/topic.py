@@ -7,7 +7,7 @@ exercised where no broker is reachable. Both yield the columns of ``MESSAGE_SCHE
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.schemas import MESSAGE_SCHEMA
@@ -19,6 +19,7 @@ def kafka_options(
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of a Kafka subscription.
 
@@ -27,12 +28,14 @@ def kafka_options(
     applies to a query's first run; a restart resumes from its checkpoint.
     ``min_partitions`` splits the offset ranges of large topic partitions (a hot key makes
     one partition much larger than the others) into more tasks per micro-batch.
+    Offsets that expired before they were read stop the query; with
+    ``fail_on_data_loss=False`` it goes on without them.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -76,17 +79,8 @@ def message_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     table_folder = f"{folder.rstrip('/')}/{table}.parquet"
     if "*" not in table and _is_folder(spark, table_folder):
-        return _spread_stream(spark, reader.parquet(table_folder))
-    return _spread_stream(spark, reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder))
-
-
-def _spread_stream(spark: SparkSession, stream: DataFrame) -> DataFrame:
-    """Round-robin each micro-batch of a file stream over the cores.
-
-    A stored file is read by as many tasks as it has row groups, often one; decoding is the
-    expensive step, so rows are spread before it.
-    """
-    return stream.repartition(2 * spark.sparkContext.defaultParallelism)
+        return reader.parquet(table_folder)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -101,32 +95,34 @@ def file_line_stream(
     folder: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Lines of text files landing anywhere below ``folder``: path, line_no, line.
+    """Lines of text files landing anywhere below ``folder``: ``path, block, line``.
 
-    Each file is read whole and split into lines, which keeps exact 1-based line numbers
-    (a line-by-line reader has none); a landed file must therefore fit in one task's memory.
-    ``path`` is relative to ``folder``. Lines keep any carriage return and byte-order mark.
+    ``path`` is relative to ``folder`` and ``block`` is where the part of the file begins that was
+    read together with the line; :func:`number_lines` turns it into line numbers. Large files
+    are read in parts. Lines keep any carriage return.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # The keyword, not an option: text() would otherwise reset wholetext to False.
-    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
-    return files_to_lines(files, folder)
+    return reader.text(folder, lineSep="\n").select(
+        F.regexp_replace("_metadata.file_path", "^.*?" + _escape(_uri_prefix(folder)) + "/?", "").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
 
 
-def files_to_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Split whole-file rows (``_file``, ``value``) into numbered lines.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line`` with 1-based line numbers, for one micro-batch of whole files.
 
-    A final line break ends the last line rather than starting an empty one.
+    Spark reads a block's lines in order and numbers rows upwards within a task; the lines of
+    the blocks before it are counted. ``lines`` is read twice and should be persisted.
     """
-    prefix = _uri_prefix(folder)
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = files.select(
-        F.regexp_replace(F.col("_file"), "^.*?" + _escape(prefix) + "/?", "").alias("path"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    )
-    return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = placed.join(starts, ["path", "block"])
+    return numbered.select("path", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def _uri_prefix(folder: str) -> str:
