@@ -11,7 +11,7 @@ from tests.test_golden import TICKS, message
 from tickwise.plans import history, windows
 from tickwise.schemas import MESSAGE_SCHEMA
 from tickwise.sources.topic import message_stream
-from tickwise.streaming import jobs, runs, state, tables
+from tickwise.streaming import idle, jobs, runs, tables
 from tickwise.streaming.runs import await_all
 
 
@@ -58,10 +58,9 @@ def golden_folder(spark, tmp_path_factory) -> str:
 
 def test_stream_equals_batch_on_closed_windows(spark, medium, scratch):
     streamed = runs.moving_average_job(spark, medium, f"{scratch}/job")
-    batch = windows.moving_average(spark, medium)
-    last = batch.agg(F.max("window_end")).first()[0]
-    closed = batch.filter(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 1 MINUTE"))
-    assert streamed.count() > 0
+    last = windows.topic_ticks(spark, medium).agg(F.max("ts")).first()[0]
+    closed = windows.moving_average(spark, medium).filter(F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 1 MINUTE"))
+    assert streamed.count() == closed.count() > 0
     assert streamed.exceptAll(closed).count() == 0
 
 
@@ -88,21 +87,50 @@ def test_preview_counts_add_up(spark, golden_folder, scratch):
     assert {r.n for r in rows.collect()} == {1}
 
 
+def test_every_batch_is_counted_however_few_reports_are_kept(spark, scratch):
+    for i, tick in enumerate(TICKS):
+        land(spark, f"{scratch}/source", [tick], i)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        with runs.counted_batches(spark, f"{scratch}/counts") as (metric, counted):
+            messages = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/source")
+            query = jobs.ingest_ticks(messages, f"{scratch}/out", observe_as=metric)
+            await_all([query])
+            assert counted(query)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    counts = spark.read.parquet(f"{scratch}/counts")
+    assert counts.count() == counts.agg(F.sum("ticks")).first()[0] == len(TICKS)
+
+
+def idle_rows(spark, output: str) -> set:
+    return {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in idle.read_rows(spark, output).collect()}
+
+
+#: Latest tick 10:12, so windows ending by 10:11 are closed: 09:55 and 10:00.
+CLOSED = {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00", "BBB", 2), ("10:00", "CCC", 1)}
+
+
 def test_idle_stream_matches_batch_on_closed_windows(spark, golden_folder, scratch):
-    ticks = jobs.accepted_ticks(message_stream(spark, golden_folder))
-    query = (
-        state.moving_average_with_idle(ticks)
-        .writeStream.format("memory")
-        .queryName("idle_golden")
-        .outputMode("append")
-        .option("checkpointLocation", f"{scratch}/ck")
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_all([query])
-    got = {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in spark.table("idle_golden").collect()}
-    # Latest tick 10:12, so windows ending by 10:11 are closed: 09:55 and 10:00.
-    assert got == {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00", "BBB", 2), ("10:00", "CCC", 1)}
+    runs.stream_idle_symbols(spark, golden_folder, scratch)
+    assert idle_rows(spark, scratch) == CLOSED
+
+
+def test_idle_symbols_keep_their_windows_across_batches_and_retries(spark, scratch):
+    """A quiet market: the next tick comes 40 minutes later, and the batch that brings it is retried."""
+    schema = "window_start timestamp, window_end timestamp, symbol string, avg_close double, n long"
+    at = lambda minute: dt.datetime(2024, 1, 1, 10, minute)
+    batch = lambda *rows: spark.createDataFrame([(at(m), at(m + 10), s, 1.0, 1) for m, s in rows], schema)
+    quiet = {"n": F.lit(0)}
+    idle.complete_windows(spark, batch((0, "A"), (5, "A"), (5, None)), 0, scratch, quiet)
+    for _ in range(2):
+        idle.complete_windows(spark, batch((20, "A"), (15, "B")), 2, scratch, quiet)
+    idle.complete_windows(spark, batch(), 3, scratch, quiet, at(25).replace(tzinfo=dt.timezone.utc))
+    rows = idle.read_rows(spark, scratch).collect()
+    got = sorted(((r.symbol or "", r.window_start.minute, r.n) for r in rows))
+    busy = {("A", 0), ("A", 5), ("", 5), ("A", 20), ("B", 15)}
+    first = {"A": 0, "": 5, "B": 15}
+    assert got == sorted((s, m, int((s, m) in busy)) for s in first for m in range(first[s], 30, 5))
 
 
 def test_first_copies_across_batches(spark, scratch):
@@ -144,29 +172,6 @@ def test_partitioned_export_rewrites_one_date(spark, golden_folder, scratch):
     assert spark.read.schema(history.EXPORT_SCHEMA).parquet(path).count() == 1 + len(TICKS)
 
 
-def test_idle_stream_with_one_row_arrow_batches(spark, scratch):
-    """A symbol's rows arrive over several Arrow batches, latest first."""
-    source = f"{scratch}/reversed"
-    land(spark, source, list(reversed(TICKS)), 0)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    try:
-        ticks = jobs.accepted_ticks(message_stream(spark, source, table="*"))
-        query = (
-            state.moving_average_with_idle(ticks)
-            .writeStream.format("memory")
-            .queryName("idle_reversed")
-            .outputMode("append")
-            .option("checkpointLocation", f"{scratch}/ck_reversed")
-            .trigger(availableNow=True)
-            .start()
-        )
-        await_all([query])
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    got = {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in spark.table("idle_reversed").collect()}
-    assert got == {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00", "BBB", 2), ("10:00", "CCC", 1)}
-
-
 def test_console_sink_runs_to_completion(spark, golden_folder):
     ticks = jobs.accepted_ticks(message_stream(spark, golden_folder))
     query = jobs.console(jobs.moving_average_rows(jobs.window_sums(ticks)), jobs.AVAILABLE_NOW)
@@ -203,8 +208,48 @@ def test_kafka_subscription_options():
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "prices",
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "1000",
         "minPartitions": "64",
     }
     assert not any(key.startswith(("group.id", "kafka.group.id", "key.deserializer", "enable.auto.commit")) for key in options)
+
+
+def test_analyses_start_before_anything_is_ingested(spark, golden_folder, scratch):
+    rows = runs.stream_fanout(spark, golden_folder, scratch)
+    assert rows.filter("analysis = 'moving_average'").count() == len(CLOSED)
+    assert spark.read.parquet(f"{scratch}/preview/batch_counts").agg(F.sum("ticks")).first()[0] == len(TICKS)
+    assert not spark.streams.active
+
+
+def test_reduce_with_the_bar_measures_of_the_caller(spark, golden_folder, scratch):
+    measures = {"total_volume": F.sum("volume"), "max_high": F.max("high"), "min_low": F.min("low")}
+    custom = runs.custom_window_reduce_job(spark, golden_folder, f"{scratch}/custom", measures)
+    standard = runs.window_reduce_job(spark, golden_folder, f"{scratch}/standard")
+    assert custom.count() == standard.count() > 0
+    assert custom.select(standard.columns).exceptAll(standard).count() == 0
+
+
+def test_arrival_windows_from_a_full_hour_equal_the_batch_jobs(spark, odd, scratch):
+    streamed = runs.arrival_time_analyzer_job(spark, odd, scratch, start_minute=0)
+    last = windows.topic_ticks(spark, odd, payload_time=False).agg(F.max("ts")).first()[0]
+    for name, job, value in (
+        ("moving_average", windows.arrival_time_moving_average, "avg_close"),
+        ("max_profit", windows.arrival_time_max_profit, "avg_profit"),
+    ):
+        batch = job(spark, odd).filter(F.col("window_end") <= F.lit(last)).select("window_start", "symbol", value)
+        got = streamed.filter(F.col("analysis") == name).select("window_start", "symbol", "value")
+        assert got.count() == batch.count() > 0
+        assert got.exceptAll(batch).count() == 0
+
+
+def test_merging_a_batch_again_changes_nothing(spark, odd, scratch):
+    ticks = windows.topic_ticks(spark, odd, keep=("timestamp",))
+    middle = F.lit("2026-03-04T12:00:00Z").cast("timestamp")
+    first, second = ticks.filter(F.col("timestamp") < middle), ticks.filter(F.col("timestamp") >= middle)
+    for batch in (first, second, second):
+        tables.merge_ticks(spark, batch, f"{scratch}/parts")
+    tables.merge_ticks(spark, ticks, f"{scratch}/whole")
+    parts, whole = (tables.read_merged_ticks(spark, f"{scratch}/{name}") for name in ("parts", "whole"))
+    assert parts.count() == whole.count() > 0
+    assert parts.exceptAll(whole).count() == 0

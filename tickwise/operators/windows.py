@@ -2,7 +2,7 @@
 
 Windows are ``[start, start + size)`` with starts on every multiple of ``slide`` counted
 from the UTC epoch, so a tick lies in ``size / slide`` windows and one on a boundary starts
-a window rather than ending one. Sizes and slides are Spark interval strings such as
+a window rather than ending one. Sizes, slides and offsets are Spark interval strings such as
 ``"10 minutes"``.
 """
 
@@ -23,11 +23,14 @@ def interval_seconds(interval: str) -> int:
     return int(amount) * factor
 
 
-def window_column(time_col: str = "ts", size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE) -> Column:
-    """The ``window`` struct of each window holding the time; one row per window."""
-    if size == slide:
-        return F.window(time_col, size)
-    return F.window(time_col, size, slide)
+def window_column(
+    time_col: str = "ts", size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE, offset: str | None = None
+) -> Column:
+    """The ``window`` struct of each window holding the time; one row per window.
+
+    With ``offset``, starts are counted from that long after the epoch.
+    """
+    return F.window(time_col, size, slide, offset)
 
 
 def with_windows(
@@ -79,4 +82,4 @@ def utc_hour(ts) -> Column:
 
 
 def add_seconds(ts: Column, seconds: int | Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds) * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * 1_000_000)

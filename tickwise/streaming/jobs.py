@@ -13,17 +13,33 @@ watermark passes its end, in append mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwise.functions.decode import EXACT_DECIMAL
 from tickwise.operators.aggregates import exact_mean, exact_sum
 from tickwise.operators.decoding import DECODED_TICK_COLUMNS, decode_file_lines, decode_messages
-from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, window_column
-from tickwise.schemas import LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
+from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, flatten_window, window_column
+from tickwise.schemas import LINE_KEY, MESSAGE_KEY, MESSAGE_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
+from tickwise.sources.store import make_folder, overwrite_partitions
+from tickwise.sources.topic import number_lines
 
 WATERMARK = "1 minute"
 
+#: What :func:`ingest_ticks` writes: ticks and rejected messages, told apart by ``table``.
+INGESTED_SCHEMA = T.StructType(
+    [
+        *[MESSAGE_SCHEMA[name] for name in MESSAGE_KEY],
+        *TICK_SCHEMA.fields,
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("table", T.StringType()),
+    ]
+)
+
 # Trigger of a job that processes what is available now and stops; for continuous runs
 # pass e.g. {"processingTime": "1 minute"}.
 AVAILABLE_NOW = {"availableNow": True}
@@ -65,13 +81,20 @@ def split_stream(decoded: DataFrame, key: tuple[str, ...], raw: str) -> DataFram
     )
 
 
-def ingest_ticks(messages: DataFrame, output: str, trigger: dict = AVAILABLE_NOW, observe_as: str | None = None) -> StreamingQuery:
+def ingest_ticks(
+    messages: DataFrame,
+    output: str,
+    trigger: dict = AVAILABLE_NOW,
+    observe_as: str | None = None,
+    payload_time: bool = True,
+) -> StreamingQuery:
     """Decode the topic into ``output`` with ``table=ticks`` and ``table=quarantine`` parts.
 
     Messages are parsed once per micro-batch. With ``observe_as``, each batch also records
-    its number of passed ticks as an observed metric of that name.
+    its number of passed ticks as an observed metric of that name. Without ``payload_time``
+    the ticks carry their arrival time instead, and no message is rejected for its own.
     """
-    staged = split_stream(decode_messages(messages), MESSAGE_KEY, "value").withColumn(
+    staged = split_stream(decode_messages(messages, payload_time), MESSAGE_KEY, "value").withColumn(
         "n", F.when(F.col("reason").isNull(), F.lit(1).cast("long"))
     )
     if observe_as:
@@ -80,35 +103,114 @@ def ingest_ticks(messages: DataFrame, output: str, trigger: dict = AVAILABLE_NOW
 
 
 def ingest_file_lines(lines: DataFrame, output: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Decode landed file lines into ``output`` with ticks and quarantine parts."""
-    staged = split_stream(decode_file_lines(lines), LINE_KEY, "line")
-    return _sink(staged, f"{output}/tables", f"{output}/_checkpoints/ingest", trigger, partition_by=("table",))
+    """Decode landed file lines (``path, block, line``) into ``output`` with ticks and quarantine parts.
+
+    Each micro-batch has a partition of its own, which a retry replaces.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            staged = split_stream(decode_file_lines(number_lines(batch)), LINE_KEY, "line")
+            overwrite_partitions(staged.withColumn("batch_id", F.lit(batch_id)), f"{output}/tables", ("table", "batch_id"))
+        finally:
+            batch.unpersist()
+
+    return (
+        lines.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{output}/_checkpoints/ingest")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def accepted_ticks(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).filter(F.col("reason").isNull()).select(*DECODED_TICK_COLUMNS, "timestamp")
 
 
-def quarantine(messages: DataFrame, output: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Append rejected messages with their reason to ``output/quarantine``."""
-    rejects = decode_messages(messages).filter(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "value")
-    return _sink(rejects, f"{output}/quarantine", f"{output}/_checkpoints/quarantine", trigger)
+def standard_measures() -> dict[str, Column]:
+    """Sums that the moving average, the max profit and the bars are computed from."""
+    return {
+        "sum_close": exact_sum("close"),
+        "sum_open": exact_sum("open"),
+        "total_volume": F.sum("volume"),
+        "max_high": F.max("high"),
+        "min_low": F.min("low"),
+    }
+
+
+def bar_measures() -> dict[str, Column]:
+    """First open, last close, turnover and widest range; ties in time go by message position."""
+    position = F.struct("ts", "topic", "partition", "offset")
+    return {
+        "first_open": F.min_by("open", position),
+        "last_close": F.max_by("close", position),
+        "turnover": F.sum(F.col("close") * F.col("volume")),
+        "max_range": F.max(F.col("high") - F.col("low")),
+    }
+
+
+def window_sums(
+    ticks: DataFrame,
+    size: str = DEFAULT_SIZE,
+    slide: str = DEFAULT_SLIDE,
+    watermark: str = WATERMARK,
+    offset: str | None = None,
+    measures: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Streaming ``measures`` and count ``n`` per window and symbol; ``window`` stays a struct for chaining."""
+    measures = standard_measures() if measures is None else measures
+    return (
+        ticks.withWatermark("ts", watermark)
+        .groupBy(window_column("ts", size, slide, offset).alias("window"), "symbol")
+        .agg(*[measure.alias(name) for name, measure in measures.items()], F.count(F.lit(1)).alias("n"))
+    )
 
 
-def window_sums(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE, watermark: str = WATERMARK) -> DataFrame:
-    """Streaming per-window, per-symbol sums; ``window`` stays a struct for chaining."""
-    return (
+def _steps(parts: Column) -> Column:
+    """Total gain and loss from each part's last close to the next part's first."""
+    changes = F.transform(
+        F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))),
+        lambda part, i: (part["first"] - F.get(parts, i)["last"]).cast("double"),
+    )
+    total = lambda sign: F.aggregate(changes, F.lit(0.0), lambda sum_, c: sum_ + F.greatest(sign * c, F.lit(0.0)))
+    return F.struct(total(1).alias("gain"), total(-1).alias("loss"))
+
+
+def relative_strength(
+    ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE, watermark: str = WATERMARK
+) -> DataFrame:
+    """Relative strength index of close per window and symbol, from one-second panes.
+
+    Only a pane's ticks are put in order at a time; a pane then stands for its first and last
+    close and its gains and losses, and the windows add up panes and the steps between them.
+    """
+    close = F.col("close").cast(EXACT_DECIMAL)
+    tick = F.struct("ts", "topic", "partition", "offset", close.alias("first"), close.alias("last"))
+    ordered = (
         ticks.withWatermark("ts", watermark)
-        .groupBy(window_column("ts", size, slide).alias("window"), "symbol")
-        .agg(
-            exact_sum("close").alias("sum_close"),
-            exact_sum("open").alias("sum_open"),
-            F.sum("volume").alias("total_volume"),
-            F.max("high").alias("max_high"),
-            F.min("low").alias("min_low"),
-            F.count(F.lit(1)).alias("n"),
-        )
+        .groupBy(F.window("ts", "1 second").alias("pane"), "symbol")
+        .agg(F.sort_array(F.collect_list(tick)).alias("parts"), F.count(F.lit(1)).alias("n"))
     )
+    panes = ordered.select(
+        "pane",
+        "symbol",
+        F.struct(
+            F.col("pane.start").alias("start"),
+            F.element_at("parts", 1)["first"].alias("first"),
+            F.element_at("parts", -1)["last"].alias("last"),
+            _steps(F.col("parts")).alias("steps"),
+        ).alias("part"),
+        "n",
+    )
+    joined = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), "symbol").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("n").alias("n")
+    )
+    between = _steps(F.col("parts"))
+    total = lambda name: F.aggregate("parts", between[name], lambda sum_, part: sum_ + part["steps"][name])
+    steps = joined.select("window", "symbol", total("gain").alias("gain"), total("loss").alias("loss"), "n")
+    moved = F.col("gain") + F.col("loss")
+    return flatten_window(steps.select("window", "symbol", F.when(moved > 0, 100 * F.col("gain") / moved).alias("rsi"), "n"))
 
 
 def pane_window_sums(
@@ -166,15 +268,7 @@ def max_profit_rows(sums: DataFrame) -> DataFrame:
 
 
 def window_reduce_rows(sums: DataFrame) -> DataFrame:
-    return sums.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "symbol",
-        "total_volume",
-        "max_high",
-        "min_low",
-        "n",
-    )
+    return flatten_window(sums.select("window", "symbol", "total_volume", "max_high", "min_low", "n"))
 
 
 ANALYSES = {
@@ -184,37 +278,27 @@ ANALYSES = {
 }
 
 
+def append_rows(rows: DataFrame, name: str, output: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Append a stream of final rows to ``output/<name>``, with a checkpoint of its own."""
+    return _sink(rows, f"{output}/{name}", f"{output}/_checkpoints/{name}", trigger)
+
+
 def window_job(
-    ticks: DataFrame, analysis: str, output: str, trigger: dict = AVAILABLE_NOW, checkpoint: str | None = None
+    ticks: DataFrame,
+    analysis: str,
+    output: str,
+    trigger: dict = AVAILABLE_NOW,
+    watermark: str = WATERMARK,
+    offset: str | None = None,
 ) -> StreamingQuery:
     """Append the closed windows of ``analysis`` over a tick stream to ``output/<analysis>``."""
-    rows = ANALYSES[analysis](window_sums(ticks))
-    return _sink(rows, f"{output}/{analysis}", checkpoint or f"{output}/_checkpoints/{analysis}", trigger)
+    return append_rows(ANALYSES[analysis](window_sums(ticks, watermark=watermark, offset=offset)), analysis, output, trigger)
 
 
-def topic_window_job(messages: DataFrame, analysis: str, output: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """A window analysis of the topic plus its quarantine of undecodable messages."""
-    return [window_job(accepted_ticks(messages), analysis, output, trigger), quarantine(messages, output, trigger)]
+def ingested_ticks(spark: SparkSession, ingest: str) -> DataFrame:
+    """The accepted ticks that :func:`ingest_ticks` writes to ``ingest``, as a stream.
 
-
-def fanout(
-    messages: DataFrame,
-    bronze_ticks,
-    output: str,
-    trigger: dict = AVAILABLE_NOW,
-) -> tuple[StreamingQuery, callable]:
-    """The whole analyzer over one read of the topic.
-
-    The topic is read once, by the ingest query, which writes decoded ticks and the
-    quarantine (the preview). The moving average and the max profit stream from the
-    ingested ticks, each with its own checkpoint. ``bronze_ticks`` turns the ingest folder
-    into a tick stream. Returns the ingest query and a starter for the two analyses, so a
-    caller can start them together with it, or after it for a one-shot replay.
+    May start before the ingest has written anything.
     """
-    ingest = ingest_ticks(messages, f"{output}/preview", trigger, observe_as="preview_batch")
-
-    def start_analyses() -> list[StreamingQuery]:
-        ticks = bronze_ticks(f"{output}/preview/tables")
-        return [window_job(ticks, name, output, trigger) for name in ("moving_average", "max_profit")]
-
-    return ingest, start_analyses
+    make_folder(spark, f"{ingest}/tables")
+    return spark.readStream.schema(INGESTED_SCHEMA).parquet(f"{ingest}/tables").filter(F.col("table") == "ticks")

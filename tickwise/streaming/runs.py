@@ -9,19 +9,31 @@ shared checkpoint folder unless ``output`` is given. In production the same jobs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import threading
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickwise.operators.decoding import DECODED_TICK_COLUMNS
+from tickwise.operators.windows import DEFAULT_SLIDE, flatten_window, interval_seconds
 from tickwise.plans import history, windows
 from tickwise.plans.reference_sql import with_ticks
 from tickwise.schemas import LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
 from tickwise.session import run_folder
 from tickwise.sources.topic import file_line_stream, message_stream
-from tickwise.streaming import jobs, state, tables
+from tickwise.streaming import idle, jobs, tables
 from tickwise.streaming.jobs import AVAILABLE_NOW
 
+#: Trigger of queries that run until they are stopped.
+CONTINUOUS = {"processingTime": "0 seconds"}
+#: Seconds to wait for the last batch count of a query that has ended.
+LISTENER_SECONDS = 60
+
 
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails, stop the others and raise its error."""
@@ -38,56 +50,71 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
 
-def stop_all(queries: list[StreamingQuery]) -> None:
-    """Stop a set of jobs together, for a deployment that runs them side by side."""
-    for query in queries:
-        query.stop()
+def process_and_stop(queries: list[StreamingQuery]) -> None:
+    """Let queries that run side by side process all there is, then stop them together.
+
+    They are taken in order, so a query comes after those whose output it reads.
+    """
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{output}/tables").filter(F.col("table") == table).drop("table")
 
 
-def bronze_ticks(spark: SparkSession):
-    """Turn an ingest folder into a stream of its accepted ticks."""
+class BatchCounts(StreamingQueryListener):
+    """Appends the tick count of each micro-batch to a table as the batch ends.
+
+    Counts come from the observed metric ``metric``, whose name must be the query's own.
+    """
+
+    def __init__(self, spark: SparkSession, metric: str, path: str):
+        self.spark, self.metric, self.path = spark, metric, path
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
 
-    def stream(path: str) -> DataFrame:
-        schema = spark.read.parquet(path).schema
-        return spark.readStream.schema(schema).parquet(path).filter(F.col("table") == "ticks")
+    def onQueryProgress(self, event) -> None:
+        observed = event.progress.observedMetrics.get(self.metric)
+        if observed is not None and event.progress.numInputRows:
+            row = [(event.progress.batchId, observed["ticks"])]
+            self.spark.createDataFrame(row, "batch_id long, ticks long").coalesce(1).write.mode("append").parquet(self.path)
 
-    return stream
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+@contextmanager
+def counted_batches(spark: SparkSession, path: str) -> Iterator[tuple[str, Callable[[StreamingQuery], bool]]]:
+    """Record batch counts to ``path``; yields the metric's name and a wait for a query's last count."""
+    metric = f"preview_{uuid.uuid4().hex}"
+    listener = BatchCounts(spark, metric, path)
+    spark.streams.addListener(listener)
+    try:
+        yield metric, lambda query: listener.ended[str(query.runId)].wait(LISTENER_SECONDS)
+    finally:
+        spark.streams.removeListener(listener)
 
 
 def feed_preview_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Decode the topic, pass ticks keyed by symbol with a unit count, count ticks per batch.
 
-    Per-batch counts are recorded from the query's observed metrics into
-    ``output/batch_counts``; they add up to the rows returned.
+    The counts are kept in ``output/batch_counts`` and add up to the rows returned.
     """
     output = output or run_folder(spark, "feed_preview_job")
-    query = jobs.ingest_ticks(message_stream(spark, folder), output, AVAILABLE_NOW, observe_as="preview_batch")
-    await_all([query])
-    record_batch_counts(spark, query, "preview_batch", f"{output}/batch_counts")
+    with counted_batches(spark, f"{output}/batch_counts") as (metric, counted):
+        query = jobs.ingest_ticks(message_stream(spark, folder), output, AVAILABLE_NOW, observe_as=metric)
+        await_all([query])
+        counted(query)
     return ingested(spark, output, "ticks").select(*DECODED_TICK_COLUMNS, "n")
 
 
-def record_batch_counts(spark: SparkSession, query: StreamingQuery, metric: str, path: str) -> DataFrame:
-    """Write each micro-batch's observed tick count as (batch_id, ticks) rows.
-
-    Counts come from the query's recent progress reports, of which Spark keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` (100 by default); a replay with more
-    micro-batches should raise that setting or record the metric from a query listener.
-    """
-    counts = [
-        (int(progress["batchId"]), int(progress["observedMetrics"][metric]["ticks"]))
-        for progress in query.recentProgress
-        if metric in (progress.get("observedMetrics") or {})
-    ]
-    frame = spark.createDataFrame(counts, "batch_id long, ticks long")
-    frame.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def tick_ingest_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest the topic into a ticks table and a quarantine table; return the ticks table."""
     output = output or run_folder(spark, "tick_ingest_stream")
@@ -95,13 +122,33 @@ def tick_ingest_stream(spark: SparkSession, folder: str, output: str | None = No
     return ingested(spark, output, "ticks").select(*DECODED_TICK_COLUMNS)
 
 
-def ingest_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return ingested(spark, output, "quarantine").select(*MESSAGE_KEY, "reason", "value")
+def analyzer(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    analyses: Callable[[DataFrame], list[StreamingQuery]],
+    payload_time: bool = True,
+) -> None:
+    """Run an ingest of the topic and ``analyses`` of its ticks side by side until all is processed.
+
+    The topic is read and decoded once, into ``output/preview`` with its quarantine and batch
+    counts. The analyses stream from there; all queries start and stop together, and each
+    resumes from its own checkpoint.
+    """
+    preview = f"{output}/preview"
+    with counted_batches(spark, f"{preview}/batch_counts") as (metric, counted):
+        ingest = jobs.ingest_ticks(message_stream(spark, folder), preview, CONTINUOUS, metric, payload_time)
+        queries = [ingest]
+        try:
+            queries += analyses(jobs.ingested_ticks(spark, preview))
+        finally:
+            process_and_stop(queries)
+        counted(ingest)
 
 
 def _window_job(spark: SparkSession, folder: str, analysis: str, output: str | None) -> DataFrame:
     output = output or run_folder(spark, f"{analysis}_job")
-    await_all(jobs.topic_window_job(message_stream(spark, folder), analysis, output))
+    analyzer(spark, folder, output, lambda ticks: [jobs.window_job(ticks, analysis, output, CONTINUOUS)])
     return spark.read.parquet(f"{output}/{analysis}")
 
 
@@ -120,6 +167,27 @@ def window_reduce_job(spark: SparkSession, folder: str, output: str | None = Non
     return _window_job(spark, folder, "window_reduce", output)
 
 
+def custom_window_reduce_job(
+    spark: SparkSession, folder: str, output: str | None = None, measures: dict[str, Column] | None = None
+) -> DataFrame:
+    """Closed windows of any ``measures`` per symbol, streamed; by default ``jobs.bar_measures()``."""
+    output = output or run_folder(spark, "custom_window_reduce_job")
+    measures = jobs.bar_measures() if measures is None else measures
+
+    def reduced(ticks: DataFrame) -> list[StreamingQuery]:
+        return [jobs.append_rows(flatten_window(jobs.window_sums(ticks, measures=measures)), "measures", output, CONTINUOUS)]
+
+    analyzer(spark, folder, output, reduced)
+    return spark.read.parquet(f"{output}/measures")
+
+
+def relative_strength_index_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Closed windows' relative strength index of close per symbol, streamed."""
+    output = output or run_folder(spark, "relative_strength_index_job")
+    analyzer(spark, folder, output, lambda ticks: [jobs.append_rows(jobs.relative_strength(ticks), "rsi", output, CONTINUOUS)])
+    return spark.read.parquet(f"{output}/rsi")
+
+
 def moving_average_over(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the moving-average job over the message files in ``source``, resuming if it ran.
 
@@ -132,22 +200,41 @@ def moving_average_over(spark: SparkSession, source: str, output: str) -> DataFr
     return spark.read.parquet(f"{output}/moving_average")
 
 
+def _both_analyses(spark: SparkSession, output: str) -> DataFrame:
+    """Moving averages and max profits as (analysis, window, symbol, value) rows."""
+    values = {"moving_average": "avg_close", "max_profit": "avg_profit"}
+    parts = [
+        spark.read.parquet(f"{output}/{name}").select(
+            F.lit(name).alias("analysis"), "window_start", "window_end", "symbol", F.col(value).alias("value")
+        )
+        for name, value in values.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def stream_fanout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Preview, moving average and max profit from one read of the topic.
+    """Preview, moving average and max profit from one read of the topic, run side by side."""
+    output = output or run_folder(spark, "stream_fanout")
+    names = ("moving_average", "max_profit")
+    analyzer(spark, folder, output, lambda ticks: [jobs.window_job(ticks, name, output, CONTINUOUS) for name in names])
+    return _both_analyses(spark, output)
+
+
+def arrival_time_analyzer_job(
+    spark: SparkSession, folder: str, output: str | None = None, start_minute: int = 3
+) -> DataFrame:
+    """The whole analyzer on arrival time, its windows counted from the minute the job starts.
 
-    Returns the two numeric outputs as (analysis, window, symbol, value) rows.
+    ``start_minute`` is that minute of the hour. Arrival times need no watermark delay.
     """
-    output = output or run_folder(spark, "stream_fanout")
-    ingest, start_analyses = jobs.fanout(message_stream(spark, folder), bronze_ticks(spark), output)
-    await_all([ingest])
-    await_all(start_analyses())
-    averages = spark.read.parquet(f"{output}/moving_average").select(
-        F.lit("moving_average").alias("analysis"), "window_start", "window_end", "symbol", F.col("avg_close").alias("value")
-    )
-    best = spark.read.parquet(f"{output}/max_profit").select(
-        F.lit("max_profit").alias("analysis"), "window_start", "window_end", "symbol", F.col("avg_profit").alias("value")
-    )
-    return averages.unionByName(best)
+    output = output or run_folder(spark, "arrival_time_analyzer_job")
+    offset = f"{start_minute * 60 % interval_seconds(DEFAULT_SLIDE)} seconds"
+
+    def started(ticks: DataFrame) -> list[StreamingQuery]:
+        return [jobs.window_job(ticks, name, output, CONTINUOUS, "0 seconds", offset) for name in ("moving_average", "max_profit")]
+
+    analyzer(spark, folder, output, started, payload_time=False)
+    return _both_analyses(spark, output)
 
 
 def stream_dedupe_ticks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -159,21 +246,28 @@ def stream_dedupe_ticks(spark: SparkSession, folder: str, output: str | None = N
     return tables.read_first_copies(spark, table).select(*MESSAGE_KEY, *TICK_COLUMNS)
 
 
+def _idle_job(spark: SparkSession, folder: str, analysis: str, output: str, quiet: dict[str, Column]) -> DataFrame:
+    started = []
+
+    def completed(ticks: DataFrame) -> list[StreamingQuery]:
+        rows = jobs.ANALYSES[analysis](jobs.window_sums(ticks))
+        started.append((idle.idle_job(rows, output, quiet, CONTINUOUS), rows))
+        return [started[0][0]]
+
+    analyzer(spark, folder, output, completed)
+    idle.complete_to_watermark(*started[0], output, quiet)
+    return idle.read_rows(spark, output)
+
+
 def stream_idle_symbols(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streaming moving average with quiet windows reported as ``n = 0`` rows."""
-    output = output or run_folder(spark, "stream_idle_symbols")
-    ticks = jobs.accepted_ticks(message_stream(spark, folder))
-    query = (
-        state.moving_average_with_idle(ticks)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{output}/moving_average")
-        .option("checkpointLocation", f"{output}/_checkpoints/moving_average")
-        .trigger(**AVAILABLE_NOW)
-        .start()
-    )
-    await_all([query])
-    return spark.read.parquet(f"{output}/moving_average")
+    return _idle_job(spark, folder, "moving_average", output or run_folder(spark, "stream_idle_symbols"), {"n": F.lit(0)})
+
+
+def stream_window_reduce_with_idle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Streaming volume, high and low bars, with zero-volume rows for quiet windows."""
+    output = output or run_folder(spark, "stream_window_reduce_with_idle")
+    return _idle_job(spark, folder, "window_reduce", output, {"n": F.lit(0), "total_volume": F.lit(0.0)})
 
 
 def moving_average_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -221,3 +315,41 @@ STREAM_DEDUPE_TICKS_SQL = with_ticks(
             arg_min({'topic': topic, 'partition': "partition", 'offset': "offset"}, ("timestamp", "partition", "offset")) AS f
           FROM ticks GROUP BY symbol, ts, "open", high, low, "close", volume)"""
 )
+STREAM_WINDOW_REDUCE_WITH_IDLE_SQL = with_ticks(
+    f"""SELECT * FROM (
+      SELECT g.window_start, g.window_start + INTERVAL 10 MINUTE AS window_end, g.symbol,
+        coalesce(b.total_volume, 0.0) AS total_volume, b.max_high, b.min_low, coalesce(b.n, 0) AS n
+      FROM (SELECT s.symbol, unnest(generate_series(s.first_start, l.last_start, INTERVAL 5 MINUTE)) AS window_start
+            FROM (SELECT symbol, min(window_start) AS first_start FROM bars GROUP BY symbol) s,
+                 (SELECT max(window_start) AS last_start FROM bars) l) g
+      LEFT JOIN bars b ON b.symbol IS NOT DISTINCT FROM g.symbol AND b.window_start = g.window_start) WHERE {_CLOSED}""",
+    f"""bars AS (SELECT window_start, symbol, sum(volume) AS total_volume, max(high) AS max_high, min(low) AS min_low,
+        count(*) AS n FROM {windows.sliding_windows('ticks')} GROUP BY ALL)""",
+)
+CUSTOM_WINDOW_REDUCE_JOB_SQL = with_ticks(
+    f"""SELECT window_start, window_end, symbol, arg_min("open", (ts, topic, "partition", "offset")) AS first_open,
+    arg_max("close", (ts, topic, "partition", "offset")) AS last_close, sum("close" * volume) AS turnover,
+    max(high - low) AS max_range, count(*) AS n FROM {windows.sliding_windows('ticks')}
+    GROUP BY window_start, window_end, symbol HAVING {_CLOSED}"""
+)
+RELATIVE_STRENGTH_INDEX_JOB_SQL = with_ticks(
+    f"""SELECT window_start, window_end, symbol, CASE WHEN sum(abs(change)) > 0
+      THEN 100 * sum(greatest(change, 0)) / sum(abs(change)) END AS rsi, count(*) AS n
+    FROM (SELECT *, CAST("close" AS DECIMAL(27,10)) - lag(CAST("close" AS DECIMAL(27,10)))
+            OVER (PARTITION BY window_start, symbol ORDER BY ts, topic, "partition", "offset") AS change
+          FROM {windows.sliding_windows('ticks')})
+    GROUP BY window_start, window_end, symbol HAVING {_CLOSED}"""
+)
+ARRIVAL_TIME_ANALYZER_JOB_SQL = with_ticks(
+    """SELECT 'moving_average' AS analysis, window_start, window_end, symbol, closed / n AS value FROM sums
+    WHERE window_end <= (SELECT max(ts) FROM arrival_ticks)
+    UNION ALL
+    SELECT 'max_profit', window_start, window_end, symbol, profit / n FROM (
+      SELECT * FROM sums QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY profit / n DESC, symbol ASC NULLS FIRST) = 1)
+    WHERE window_end <= (SELECT max(ts) FROM arrival_ticks)""",
+    f"""shifted AS (SELECT * REPLACE (ts - INTERVAL 3 MINUTE AS ts) FROM arrival_ticks),
+    sums AS (SELECT window_start + INTERVAL 3 MINUTE AS window_start, window_end + INTERVAL 3 MINUTE AS window_end, symbol,
+        CAST(sum(CAST("close" AS DECIMAL(27,10))) AS DOUBLE) AS closed,
+        CAST(sum(CAST("close" AS DECIMAL(27,10))) - sum(CAST("open" AS DECIMAL(27,10))) AS DOUBLE) AS profit, count(*) AS n
+      FROM {windows.sliding_windows('shifted')} GROUP BY window_start, window_end, symbol)""",
+)
