@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,20 +16,53 @@ from tickwise.schemas import MESSAGE_SCHEMA
 from tickwise.sources.tables import read_messages
 
 
-def test_direction_model_beats_constant_guess(spark, medium):
+def land_ticks(spark, folder: str, ticks: list[tuple[str, float, float, float]]) -> None:
+    """Store made-up ticks (symbol, seconds after the start, close, volume) as a topic."""
+    start, rows = dt.datetime(2024, 1, 1, 10), []
+    for i, (symbol, seconds, close, volume) in enumerate(ticks):
+        time = start + dt.timedelta(seconds=seconds)
+        bar = f'"open":{close},"high":{close},"low":{close},"close":{close},"volume":{volume}'
+        value = f'{{"symbol":"{symbol}","timestamp":"{time.isoformat(sep=" ", timespec="seconds")}","priceData":{{{bar}}}}}'
+        rows.append(("prices", 0, i, symbol, value, time, 1))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/tick_messages.parquet")
+
+
+def test_direction_model_beats_guessing(spark, medium):
     scored = models.next_window_direction_model(spark, medium).toPandas()
     assert len(scored) > 100
     assert scored["probability_up"].between(0, 1).all()
     accuracy = (scored["prediction"] == scored["label"]).mean()
     majority = max(scored["label"].mean(), 1 - scored["label"].mean())
-    assert accuracy >= majority - 0.05
+    assert accuracy >= majority + 0.03
+
+
+def test_clusters_recover_planted_groups(spark, tmp_path):
+    """Made-up symbols of two kinds: calm ones that trade much, and jumpy ones that trade little."""
+    draw, ticks = random.Random(4), []
+    for kind, (step, every, volume) in {"CALM": (0.0001, 1800, 10_000), "JUMP": (0.1, 14_400, 10)}.items():
+        for i in range(6):
+            price = 50.0
+            for second in range(0, 4 * 86_400, every):
+                price *= 1 + draw.uniform(-step, step)
+                ticks.append((f"{kind}{i}", second, round(price, 4), volume))
+    land_ticks(spark, str(tmp_path), ticks)
+    clusters = models.symbol_clusters(spark, str(tmp_path), k=2).toPandas()
+    kinds = clusters.groupby(clusters["symbol"].str[:4])["cluster"].agg(["nunique", "first", "size"])
+    assert kinds["nunique"].tolist() == [1, 1] and kinds["first"].nunique() == 2 and kinds["size"].tolist() == [6, 6]
+
+
+def test_anomalies_are_rare_and_finite(spark, medium):
+    scored = models.tick_anomaly_model(spark, medium).toPandas()
+    assert np.isfinite(scored["score"]).all()
+    assert 0 < scored["anomaly"].mean() < 0.05
 
 
-def test_clusters_cover_every_symbol(spark, medium):
-    clusters = models.symbol_clusters(spark, medium, k=4).toPandas()
-    assert clusters["symbol"].is_unique
-    assert set(clusters["cluster"]) <= {0, 1, 2, 3}
-    assert len(clusters) == windows.topic_ticks(spark, medium).select("symbol").distinct().count()
+def test_spikes_are_found_among_sparse_symbols(spark, tmp_path):
+    ticks = [(f"S{i}", 3000 * k + i, 20 + i + 0.01 * k, 100) for i in range(30) for k in range(6)]
+    ticks[45] = (*ticks[45][:2], ticks[45][2] * 3, 100)
+    land_ticks(spark, str(tmp_path), ticks)
+    scored = models.tick_anomaly_model(spark, str(tmp_path)).toPandas()
+    assert scored.loc[scored["anomaly"], "offset"].tolist() == [45]
 
 
 def test_anomaly_model_flags_a_spike(spark, tmp_path):
@@ -49,27 +84,21 @@ def test_anomaly_model_flags_a_spike(spark, tmp_path):
     assert scored.loc[scored["anomaly"], "offset"].tolist() == [150]
 
 
-def test_correlation_groups_are_connected_components(spark, medium):
-    groups = models.symbol_correlation_groups(spark, medium).toPandas()
-    returns = models.pane_returns(spark, medium).toPandas()
-    wide = returns.pivot(index="pane", columns="symbol", values="ret").fillna(0.0)
-    corr = wide.corr().to_numpy()
-    names = list(wide.columns)
-    parent = {s: s for s in names}
-
-    def find(s):
-        while parent[s] != s:
-            s = parent[s]
-        return s
-
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            if i != j and corr[i, j] >= 0.5:
-                ra, rb = find(a), find(b)
-                parent[max(ra, rb)] = min(ra, rb)
-    expected = {s: find(s) for s in names}
-    got = dict(zip(groups["symbol"], groups["group"]))
-    assert got == expected
+def test_symbols_that_move_together_form_groups(spark, tmp_path):
+    """Made-up prices: A follows B, B follows C, each on panes of their own; D goes its own way."""
+    draw, ticks = random.Random(9), []
+    moves = {"AB": 0.0, "BC": 0.0, "D": 0.0}
+    for pane in range(160):
+        moves = {name: draw.gauss(0, 0.01) for name in moves}
+        price = lambda change: round(100 * (1 + change), 6)
+        if pane % 2:
+            changes = {"A": moves["AB"], "B": moves["AB"]}
+        else:
+            changes = {"B": moves["BC"], "C": moves["BC"]}
+        ticks += [(symbol, 300 * pane, price(change), 1) for symbol, change in (changes | {"D": moves["D"]}).items()]
+    land_ticks(spark, str(tmp_path), ticks)
+    groups = models.symbol_correlation_groups(spark, str(tmp_path)).collect()
+    assert {(r["symbol"], r["group"], r["group_size"]) for r in groups} == {("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1)}
 
 
 def test_results_ignore_row_order_and_partitioning(spark, odd):

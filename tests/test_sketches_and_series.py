@@ -160,7 +160,7 @@ def test_heavy_hitters_under_skew_with_pruning(spark):
         .alias("item")
     ).repartition(6)
     exact = rows.groupBy("item").count().toPandas().set_index("item")["count"] / 300_000
-    found = heavy_hitters(rows, "item", min_share=0.01, k=120).toPandas().set_index("item")["share"]
+    found = heavy_hitters(rows, "item", min_share=0.01).toPandas().set_index("item")["share"]
     assert set(exact[exact >= 0.01].index) <= set(found.index)
     assert all(exact[item] >= 0.005 for item in found.index)
     assert all(abs(found[item] - exact[item]) <= 0.005 for item in found.index)
@@ -171,6 +171,8 @@ def test_normalized_symbols_are_fixed_points(spark, odd):
 
     from tickwise.operators.quality import nfkc_upper_trimmed
 
-    variants = quality.symbol_variant_conflicts(spark, odd)
+    # U+0390 composes anew after upper-casing.
+    made = spark.createDataFrame([("\u0390",), ("\u1fb7x",), (" \uff41b ",)], "symbol string")
+    variants = quality.symbol_variant_conflicts(spark, odd).select("normalized").union(made.select(nfkc_upper_trimmed("symbol")))
     again = variants.select("normalized", nfkc_upper_trimmed("normalized").alias("twice"))
     assert again.filter(F.col("normalized") != F.col("twice")).count() == 0

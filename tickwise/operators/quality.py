@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.windows import add_seconds, floor_time, window_column
+from tickwise.sources.store import written
+
 
 def sanity_rules() -> list[tuple[str, Column]]:
     """Bar rules of the sanity check: name and the condition that breaks it."""
@@ -85,8 +87,12 @@ def partition_skew(messages: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def nfkc_upper_trimmed(symbols: pd.Series) -> pd.Series:
-    """Unicode compatibility form (NFKC), surrounding white space removed, upper case."""
-    return symbols.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())
+    """Unicode compatibility form (NFKC), surrounding white space removed, upper case.
+
+    Upper-casing can leave a form that composes further, so the form is taken again after it.
+    """
+    form = lambda s: unicodedata.normalize("NFKC", s)
+    return symbols.map(lambda s: None if s is None else form(form(s).strip().upper()).strip())
 
 
 def symbol_variants(ticks: DataFrame) -> DataFrame:
@@ -117,7 +123,8 @@ def late_ticks(
     and the stitching scans hold one row per bucket of an hour, then one row per hour.
     """
     order_cols = ["timestamp", "partition", "offset", "topic"]
-    staged = ticks.withColumn("_bucket", floor_time(F.col("timestamp"), bucket_s))
+    # Read twice below: the ticks are decoded once.
+    staged = written(ticks.withColumn("_bucket", floor_time(F.col("timestamp"), bucket_s)), "late-ticks")
     earlier_buckets = _max_before(staged.groupBy("_bucket").agg(F.max("ts").alias("_bucket_max")))
     within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     running = staged.withColumn("_within", F.max("ts").over(within)).join(earlier_buckets, "_bucket")

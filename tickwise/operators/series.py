@@ -13,10 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwise.operators.windows import floor_time, utc_date
-from tickwise.session import run_folder
+from tickwise.sources.store import written
 
 # Order of ticks within a symbol: time, then message position.
 TICK_ORDER = ("ts", "partition", "offset")
@@ -27,19 +26,22 @@ TICK_ORDER = ("ts", "partition", "offset")
 EMA_BLOCK = 4096
 
 
-def _stitch(decay: float):
-    """Per symbol, the EMA just before each block, folding block summaries in time order."""
+def _before_each(decay: float, order: list[str]):
+    """Compose the steps ``ema -> _add + decay ** _len * ema`` of a group's rows in time order.
 
-    def run(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values(["_chunk", "_block"], kind="stable")
-        previous = float(blocks["_first_close"].iloc[0])
-        before = np.empty(len(blocks))
-        for i, (last_local, length) in enumerate(zip(blocks["_last_local"].to_numpy(), blocks["_len"].to_numpy())):
-            before[i] = previous
-            previous = float(last_local) + decay ** int(length) * previous
-        out = blocks[["symbol", "_chunk", "_block"]].copy()
-        out["_before"] = before
-        return out
+    Adds ``_add_before`` and ``_len_before``, the same form for everything before a row, and
+    ``_start``, the group's first close.
+    """
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order, kind="stable")
+        add, length = 0.0, 0
+        adds, lengths = np.empty(len(rows)), np.empty(len(rows), np.int64)
+        for i, (own_add, own_length) in enumerate(zip(rows["_add"].to_numpy(), rows["_len"].to_numpy())):
+            adds[i], lengths[i] = add, length
+            add = float(own_add) + decay ** int(own_length) * add
+            length += int(own_length)
+        return rows.assign(_add_before=adds, _len_before=lengths, _start=float(rows["_first_close"].iloc[0]))
 
     return run
 
@@ -52,10 +54,10 @@ def exponential_moving_average(
     ``a = 2 / (span + 1)``; the first tick's EMA is its close. Ticks are cut into blocks of
     at most ``block_size`` (at most ``EMA_BLOCK``) within a time chunk. Inside a block the EMA started from zero is
     ``a (1-a)^p * sum_{j<=p} close_j (1-a)^-j``, a running sum in the JVM. The true EMA
-    adds ``(1-a)^p`` times the EMA before the block, found by folding one summary row per
-    block, per symbol: a number of rows bounded by the time span and ticks / EMA_BLOCK.
-    The block-local values are written once, under the shared checkpoint folder, when the
-    function is called.
+    adds ``(1-a)^p`` times the EMA before the block. That comes from one summary row per block,
+    composed within each day first and then over the days, so no task holds more than a
+    symbol's blocks of one day. Block-local values and summaries are written once, under the
+    shared checkpoint folder, when the function is called.
     """
     if not 0 < block_size <= EMA_BLOCK:
         raise ValueError(f"block_size must be between 1 and {EMA_BLOCK}")
@@ -75,32 +77,43 @@ def exponential_moving_average(
     )
     scaled = F.sum(F.col("close") * F.pow(F.lit(decay), -F.col("_p"))).over(in_block)
     local = ranked.withColumn("_local", F.lit(a) * F.pow(F.lit(decay), F.col("_p")) * scaled)
-    # Both the block summaries and the final join read the block-local values: write them
-    # once to the shared checkpoint folder rather than decode and rank the ticks twice.
-    path = run_folder(ticks.sparkSession, "ema_blocks")
-    local.write.parquet(path)
-    local = ticks.sparkSession.read.parquet(path)
-    blocks = local.groupBy("symbol", "_chunk", "_block").agg(
-        F.max_by("_local", "_p").alias("_last_local"),
-        F.min_by("close", "_p").alias("_first_close"),
+    local = written(local, "ema-blocks")
+    blocks = local.groupBy("symbol", utc_date("_chunk").alias("_day"), "_chunk", "_block").agg(
+        F.max_by("_local", "_p").alias("_add"),
         F.count(F.lit(1)).alias("_len"),
+        F.min_by("close", "_p").alias("_first_close"),
+    )
+    added = "_add_before double, _len_before long, _start double"
+    in_day = written(
+        blocks.groupBy("symbol", "_day").applyInPandas(
+            _before_each(decay, ["_chunk", "_block"]),
+            f"symbol string, _day date, _chunk timestamp, _block long, _add double, _len long, _first_close double, {added}",
+        ),
+        "ema-days",
+    )
+    position = F.struct("_chunk", "_block")
+    days = in_day.groupBy("symbol", "_day").agg(
+        F.max_by(F.col("_add") + F.pow(F.lit(decay), "_len") * F.col("_add_before"), position).alias("_add"),
+        F.sum("_len").alias("_len"),
+        F.first("_start").alias("_first_close"),
+    )
+    over_days = days.groupBy("symbol").applyInPandas(
+        _before_each(decay, ["_day"]), f"symbol string, _day date, _add double, _len long, _first_close double, {added}"
     )
-    before_schema = T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField("_chunk", T.TimestampType()),
-            T.StructField("_block", T.LongType()),
-            T.StructField("_before", T.DoubleType()),
-        ]
+    power = lambda exponent: F.pow(F.lit(decay), exponent)
+    day_before = F.col("d._add_before") + power(F.col("d._len_before")) * F.col("d._start")
+    before = (
+        in_day.alias("b")
+        .join(over_days.alias("d"), (F.col("b._day") == F.col("d._day")) & F.col("b.symbol").eqNullSafe(F.col("d.symbol")))
+        .select("b.symbol", "b._chunk", "b._block", (F.col("b._add_before") + power(F.col("b._len_before")) * day_before).alias("_before"))
     )
-    before = blocks.groupBy("symbol").applyInPandas(_stitch(decay), before_schema)
     joined = local.alias("t").join(
         before.alias("b"),
         (F.col("t._chunk") == F.col("b._chunk"))
         & (F.col("t._block") == F.col("b._block"))
         & F.col("t.symbol").eqNullSafe(F.col("b.symbol")),
     )
-    ema = F.col("t._local") + F.pow(F.lit(decay), F.col("t._p")) * F.col("b._before")
+    ema = F.col("t._local") + power(F.col("t._p")) * F.col("b._before")
     return joined.select("t.topic", "t.partition", "t.offset", "t.symbol", "t.ts", ema.alias("ema"))
 
 
@@ -115,6 +128,8 @@ def max_drawdown(ticks: DataFrame, chunk_seconds: int = 10) -> DataFrame:
     chunked = ticks.select("symbol", "ts", "partition", "offset", "close").withColumns(
         {"trade_date": day, "_chunk": floor_time(F.col("ts"), chunk_seconds)}
     )
+    # Read twice below: the ticks are decoded once.
+    chunked = written(chunked, "drawdown-ticks")
     chunk_max = chunked.groupBy("symbol", "trade_date", "_chunk").agg(F.max("close").alias("_chunk_max"))
     earlier = Window.partitionBy("symbol", "trade_date").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = chunk_max.withColumn("_before", F.max("_chunk_max").over(earlier)).drop("_chunk_max")

@@ -1,81 +1,24 @@
-"""Bounded-memory summaries: frequent items by mergeable Misra-Gries summaries.
-
-Each task keeps at most ``k`` counters. An Arrow batch is counted exactly and merged into
-the task's counters; when more than ``k`` remain, the (k+1)-th largest count is subtracted
-from all and non-positive counters are dropped. A counter then undercounts its item by at
-most (rows of the task) / (k + 1), so the sum of all tasks' counters undercounts by at most
-N / (k + 1) and never overcounts (Agarwal et al., "Mergeable Summaries", PODS 2012).
-"""
+"""Frequent items in bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _merge(counters: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
-    merged = counters.add(batch_counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-task frequent-item counters of ``column``: (item, is_null_item, count) rows."""
-    schema = T.StructType(
-        [
-            T.StructField("item", df.schema[column].dataType),
-            T.StructField("is_null_item", T.BooleanType()),
-            T.StructField("count", T.LongType()),
-        ]
-    )
-    marker = object()
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch[column].astype(object).where(batch[column].notna(), marker)
-            counters = _merge(counters, values.value_counts(), k)
-        is_null = [item is marker for item in counters.index]
-        yield pd.DataFrame(
-            {
-                "item": [None if null else item for item, null in zip(counters.index, is_null)],
-                "is_null_item": is_null,
-                "count": counters.astype("int64").tolist(),
-            }
-        )
 
-    return df.select(column).mapInPandas(summarize, schema)
+#: Items a sketch tracks; an estimate is off by at most 3.5 / TRACKED of all rows.
+TRACKED = 10_000
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, k: int = 1000) -> DataFrame:
-    """Items holding at least ``min_share`` of all rows, with their exact share.
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:
+    """Items holding about ``min_share`` of all rows or more: ``column, share`` (estimated).
 
-    Summed counters undercount by at most N/(k+1), so every item at ``min_share`` keeps an
-    estimate of at least ``min_share - 1/(k+1)`` of N; since estimates sum to at most N, no
-    more than ``1 / (min_share - 1/(k+1))`` items can reach that. Those top items are the
-    candidates: a bounded list, broadcast to count their rows exactly in one more pass.
+    Every item with that share is reported, and none with less than four fifths of it. Null
+    counts as an item. Sketches are built per task and merged.
     """
-    if not 1.0 / (k + 1) < min_share:
-        raise ValueError("k must exceed 1 / min_share")
-    limit = int(1.0 / (min_share - 1.0 / (k + 1)))
-    summed = misra_gries(df, column, k).groupBy("item", "is_null_item").agg(F.sum("count").alias("est"))
-    candidates = summed.orderBy(F.col("est").desc()).limit(limit).select(F.col("item").alias("_item"), "is_null_item")
-    matched = df.select(column).join(
-        F.broadcast(candidates),
-        df[column].eqNullSafe(candidates["_item"])
-        & (df[column].isNull() == candidates["is_null_item"]),
-        "left",
-    )
-    is_candidate = F.col("is_null_item").isNotNull()
-    groups = matched.groupBy(F.when(is_candidate, F.col(column)).alias(column), is_candidate.alias("_candidate")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    shares = groups.withColumn("share", F.col("_n") / F.sum("_n").over(Window.partitionBy()))
-    return shares.filter(F.col("_candidate") & (F.col("share") >= min_share)).select(column, "share")
+    if not 35 / TRACKED < min_share <= 1:
+        raise ValueError(f"min_share must be over {35 / TRACKED} and at most 1")
+    reported = 0.9 * min_share
+    most = int(1 / (reported - 3.5 / TRACKED)) + 1
+    summary = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {TRACKED})").alias("top"), F.count(F.lit(1)).alias("n"))
+    shares = summary.select(F.inline("top"), "n").select(F.col("item").alias(column), (F.col("count") / F.col("n")).alias("share"))
+    return shares.filter(F.col("share") >= reported)

@@ -153,7 +153,8 @@ def unified_tick_history(spark: SparkSession, folder: str, output: str | None =
     """One deduplicated history from archive, topic and files, written as a table."""
     output = output or run_folder(spark, "unified_tick_history")
     history = unify(source_ticks(spark, folder)).withColumn("trade_date", utc_date("ts"))
-    store.write_new(history, output, ("trade_date",))
+    # Each date goes to as many files as its size asks for, not to one per task.
+    store.write_new(history.hint("rebalance", "trade_date"), output, ("trade_date",))
     return spark.read.parquet(output).select(*TICK_COLUMNS, "sources", "copies")
 
 

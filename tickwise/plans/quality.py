@@ -12,6 +12,7 @@ from tickwise.plans import history
 from tickwise.plans.reference_sql import with_ticks
 from tickwise.plans.windows import topic_ticks
 from tickwise.schemas import MESSAGE_KEY
+from tickwise.session import run_folder
 from tickwise.sources.tables import read_file_lines, read_instruments, read_messages
 
 
@@ -21,13 +22,12 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_sanity_check(spark: SparkSession, folder: str, review_path: str | None = None) -> DataFrame:
-    """One row per decoded tick and bar rule it breaks; flagged ticks go to a review table.
+    """One row per decoded tick and bar rule it breaks, from the review table they are written to.
 
-    With ``review_path`` the flagged rows are written there and read back.
+    The table goes to ``review_path``, by default a new folder in shared storage.
     """
+    review_path = review_path or run_folder(spark, "price_review")
     flagged = quality.broken_rules(topic_ticks(spark, folder), MESSAGE_KEY)
-    if review_path is None:
-        return flagged
     flagged.write.mode("errorifexists").parquet(review_path)
     return spark.read.parquet(review_path)
 

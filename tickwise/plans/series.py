@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import series
 from tickwise.operators.aggregates import moving_average as moving_average_of
-from tickwise.operators.windows import utc_date
 from tickwise.plans import history
 from tickwise.plans.history import source_ticks
 from tickwise.plans.reference_sql import sliding_windows, with_ticks
 from tickwise.plans.windows import topic_ticks
 from tickwise.schemas import TICK_COLUMNS
 from tickwise.session import run_folder
-from tickwise.sources.tables import read_messages
 from tickwise.streaming import tables
 from tickwise.streaming.runs import moving_average_table_upsert
 
@@ -30,19 +28,13 @@ def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticks_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge decoded ticks into a table keyed by (symbol, ts), one arrival day per batch.
+    """Merge the topic's ticks into a table keyed by (symbol, ts) and return the table.
 
-    Each batch is one UTC day of arrival, merged in arrival order; the last batch is then
-    merged a second time, which leaves the table unchanged. Returns the final table.
+    The whole topic is one batch here. Later batches, in arrival order, merge into the same
+    table, and merging a batch again changes nothing.
     """
-    output = output or run_folder(spark, "ticks_table_upsert")
-    table = f"{output}/ticks"
-    ticks = topic_ticks(spark, folder, keep=("timestamp",))
-    days = [row[0] for row in read_messages(spark, folder).select(utc_date("timestamp")).distinct().orderBy(1).collect()]
-    for day in days:
-        tables.merge_ticks(spark, ticks.filter(utc_date("timestamp") == F.lit(day)), table)
-    if days:
-        tables.merge_ticks(spark, ticks.filter(utc_date("timestamp") == F.lit(days[-1])), table)
+    table = f"{output or run_folder(spark, 'ticks_table_upsert')}/ticks"
+    tables.merge_ticks(spark, topic_ticks(spark, folder, keep=("timestamp",)), table)
     return tables.read_merged_ticks(spark, table)
 
 
@@ -91,7 +83,7 @@ MAX_DRAWDOWN_SQL = with_ticks(
 )
 TICKS_TABLE_UPSERT_SQL = with_ticks(
     """SELECT symbol, ts, w."open" AS "open", w.high AS high, w.low AS low, w."close" AS "close", w.volume AS volume,
-    w.topic AS topic, w."partition" AS "partition", w."offset" AS "offset", w."timestamp" AS "timestamp", versions
+    w.topic AS topic, w."partition" AS "partition", w."offset" AS "offset", versions
     FROM (SELECT symbol, ts, arg_max({'open': "open", 'high': high, 'low': low, 'close': "close", 'volume': volume,
                  'topic': topic, 'partition': "partition", 'offset': "offset", 'timestamp': "timestamp"},
                  ("timestamp", "offset", "partition")) AS w, count(*) AS versions

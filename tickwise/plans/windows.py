@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.decode import WIDE_DECIMAL
 from tickwise.operators import aggregates, ranking
 from tickwise.operators.aggregates import exact_mean, exact_sum
 from tickwise.operators.decoding import decode_ticks
@@ -25,6 +26,7 @@ from tickwise.operators.windows import (
     with_windows,
 )
 from tickwise.plans.reference_sql import sliding_windows, with_ticks
+from tickwise.session import run_folder
 from tickwise.sources import store
 from tickwise.sources.tables import read_instruments, read_messages
 
@@ -172,14 +174,15 @@ def fill_idle_windows(averages: DataFrame, size: str, slide: str) -> DataFrame:
 
     The grid is derived from the aggregated rows alone: a symbol's first window is its
     earliest row, and the last window of all is the latest row of any symbol. The
-    latest-row maximum runs over one row per symbol.
+    latest-row maximum runs over one row per symbol, which are dealt out again before the
+    grid is made.
     """
     size_s, slide_s = interval_seconds(size), interval_seconds(slide)
     spans = averages.groupBy("symbol").agg(
         F.min("window_start").alias("_first"), F.max("window_start").alias("_last_of_symbol")
     )
     spans = spans.withColumn("_last", F.max("_last_of_symbol").over(Window.partitionBy()))
-    grid = spans.select(
+    grid = spans.repartition("symbol").select(
         "symbol",
         F.explode(F.sequence("_first", "_last", F.make_dt_interval(secs=F.lit(slide_s)))).alias("window_start"),
     ).alias("g")
@@ -204,7 +207,7 @@ def multi_window_moving_average(
     """Moving averages for several window sizes sliding by 5 minutes, from 5-minute panes.
 
     The pane table (symbol, pane start, close sum, open sum, count) is written to
-    ``panes_path`` when given, and every size is derived from it.
+    ``panes_path``, by default a new folder in shared storage, and every size is derived from it.
     """
     panes = pane_table(spark, folder, panes_path)
     sums = aggregates.windows_from_panes(panes, list(sizes))
@@ -235,16 +238,13 @@ def multi_window_average_profit(
 
 
 def pane_table(spark: SparkSession, folder: str, panes_path: str | None = None) -> DataFrame:
-    """5-minute pane sums of the topic; written to and read back from ``panes_path`` if given.
+    """5-minute pane sums of the topic, written to ``panes_path`` and read back.
 
-    A pane table that already exists at ``panes_path`` is reused as it is.
+    A pane table that already exists there is reused as it is.
     """
-    if panes_path is not None and store.path_exists(spark, panes_path):
-        return spark.read.parquet(panes_path)
-    panes = aggregates.pane_sums(topic_ticks(spark, folder))
-    if panes_path is None:
-        return panes
-    panes.write.mode("errorifexists").parquet(panes_path)
+    panes_path = panes_path or run_folder(spark, "panes")
+    if not store.path_exists(spark, panes_path):
+        store.write_new(aggregates.pane_sums(topic_ticks(spark, folder)), panes_path)
     return spark.read.parquet(panes_path)
 
 
@@ -350,8 +350,8 @@ def exchange_average_profit(spark: SparkSession, folder: str, size: str = DEFAUL
     grouped = joined.groupBy("window_start", "window_end", "exchange", "currency").agg(
         F.count(F.lit(1)).alias("symbols"),
         F.sum("n").alias("n"),
-        F.sum("sum_close").alias("sum_close"),
-        F.sum("sum_open").alias("sum_open"),
+        F.sum("sum_close").cast(WIDE_DECIMAL).alias("sum_close"),
+        F.sum("sum_open").cast(WIDE_DECIMAL).alias("sum_open"),
     )
     return grouped.select(
         "window_start",
