@@ -23,7 +23,7 @@ from tickwise.sources.store import written
 
 WINDOW_WORDS = 13
 #: Words after which a shard is closed; a document is never split.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 #: Characters of benchmark text searched in one pass over the index.
 BLOCK_CHARS = 1 << 24
 

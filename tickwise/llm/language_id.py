@@ -30,7 +30,7 @@ ALPHABET = 60
 #: Texts are parsed in stretches of this many characters, all stretches of a batch side by side.
 STRETCH = 256
 #: Characters parsed at a time, which bounds the memory for very long texts.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 GAP, OTHER = 0, 1
 UNDETERMINED = "und"
 
@@ -137,7 +137,7 @@ def fit(passages: dict[str, str]) -> LanguageModel:
     for point in range(sys.maxunicode + 1):
         if (c := chr(point)).isalpha():
             codes[point] = numbers.get(c.lower(), OTHER)
-    pad = ALPHABET + 2
+    pad = len(numbers) + 2
     model = LanguageModel(sorted(passages), codes, np.empty((0, pad + 1), np.int32), np.empty(0, np.int64), np.empty(0))
     tables, roots, bits = [], [], []
     for language in model.languages:
@@ -158,7 +158,8 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
 
     Rows of a language are dealt into ``PASSAGES`` groups by a hash of their text, and the
     smallest hash of each group gives one passage of at most ``PASSAGE_CHARS`` characters. The
-    sample depends on texts and labels alone and its size on the number of languages alone.
+    sample depends on texts and labels alone and its size on the number of languages alone;
+    the model takes about 10 MB per language in every task.
     """
     rows = labelled.filter(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.xxhash64(text_column).alias("hash")

@@ -168,7 +168,7 @@ def _bucket_rows(distinct: DataFrame, plan: Plan) -> DataFrame:
                         chosen = value > own if t else np.full(len(own), True)
                         yield pa.RecordBatch.from_arrays(
                             [
-                                pa.array(value[chosen] << 3 | number),
+                                pa.array(value[chosen] << 6 | number),
                                 pa.array(np.full(int(chosen.sum()), t > 0)),
                                 pa.array(values[chosen].view("<i8")),
                             ],
