@@ -103,8 +103,8 @@ def test_every_batch_is_counted_however_few_reports_are_kept(spark, scratch):
     assert counts.count() == counts.agg(F.sum("ticks")).first()[0] == len(TICKS)
 
 
-def idle_rows(spark, output: str) -> set:
-    return {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in idle.read_rows(spark, output).collect()}
+def idle_rows(rows) -> set:
+    return {(r.window_start.strftime("%H:%M"), r.symbol, r.n) for r in rows.collect()}
 
 
 #: Latest tick 10:12, so windows ending by 10:11 are closed: 09:55 and 10:00.
@@ -112,8 +112,20 @@ CLOSED = {("09:55", "AAA", 2), ("09:55", "BBB", 1), ("10:00", "AAA", 3), ("10:00
 
 
 def test_idle_stream_matches_batch_on_closed_windows(spark, golden_folder, scratch):
-    runs.stream_idle_symbols(spark, golden_folder, scratch)
-    assert idle_rows(spark, scratch) == CLOSED
+    assert idle_rows(runs.stream_idle_symbols(spark, golden_folder, scratch)) == CLOSED
+
+
+def test_idle_stream_resumes_without_repeating_windows(spark, scratch):
+    """The watermark closes quiet windows at the end of each run; the next run goes on from there."""
+    source, output = f"{scratch}/feed/tick_messages.parquet", f"{scratch}/out"
+    for i, tick in enumerate([TICKS[0], ("BBB", "2024-01-01 11:00:00", 1, 1, 1, 1, 1), ("AAA", "2024-01-01 11:30:00", 1, 1, 1, 1, 1)]):
+        land(spark, source, [tick], i)
+        stored = runs.stream_idle_symbols(spark, f"{scratch}/feed", output)
+    rows = idle_rows(stored)
+    assert stored.count() == len(rows)
+    assert sorted(r for r in rows if r[2]) == [("09:55", "AAA", 1), ("10:00", "AAA", 1), ("10:55", "BBB", 1), ("11:00", "BBB", 1)]
+    # The watermark ends at 11:29: AAA has every window from 09:55 to 11:15, BBB from 10:55.
+    assert [sum(r[1] == s for r in rows) for s in ("AAA", "BBB")] == [17, 5]
 
 
 def test_idle_symbols_keep_their_windows_across_batches_and_retries(spark, scratch):
@@ -126,7 +138,7 @@ def test_idle_symbols_keep_their_windows_across_batches_and_retries(spark, scrat
     for _ in range(2):
         idle.complete_windows(spark, batch((20, "A"), (15, "B")), 2, scratch, quiet)
     idle.complete_windows(spark, batch(), 3, scratch, quiet, at(25).replace(tzinfo=dt.timezone.utc))
-    rows = idle.read_rows(spark, scratch).collect()
+    rows = idle.read_rows(spark, scratch, batch().schema).collect()
     got = sorted(((r.symbol or "", r.window_start.minute, r.n) for r in rows))
     busy = {("A", 0), ("A", 5), ("", 5), ("A", 20), ("B", 15)}
     first = {"A": 0, "": 5, "B": 15}

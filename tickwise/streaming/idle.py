@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, add_seconds, interval_seconds
@@ -21,6 +22,11 @@ from tickwise.streaming.jobs import AVAILABLE_NOW
 NEXT_WINDOW_SCHEMA = "symbol string, next_start timestamp, step long"
 
 
+def _next_windows(spark: SparkSession, output: str) -> DataFrame:
+    """Per step and symbol, the next window due after that step."""
+    return store.read_if_exists(spark, f"{output}/next_windows", spark.createDataFrame([], NEXT_WINDOW_SCHEMA).schema)
+
+
 def complete_windows(
     spark: SparkSession,
     closed: DataFrame,
@@ -40,8 +46,7 @@ def complete_windows(
     last_start = last_start or closed.agg(F.max("window_start")).first()[0]
     if last_start is None:
         return
-    schema = spark.createDataFrame([], NEXT_WINDOW_SCHEMA).schema
-    earlier = store.read_if_exists(spark, f"{output}/next_windows", schema).filter(F.col("step") < step)
+    earlier = _next_windows(spark, output).filter(F.col("step") < step)
     latest = earlier.agg(F.max("step")).first()[0]
     due = earlier.filter(F.col("step") == latest).select("symbol", "next_start") if latest is not None else earlier.select("symbol", "next_start")
     first = closed.groupBy("symbol").agg(F.min("window_start").alias("next_start"))
@@ -99,8 +104,12 @@ def complete_to_watermark(query: StreamingQuery, rows: DataFrame, output: str, q
     passed = int(dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).timestamp()) - interval_seconds(DEFAULT_SIZE)
     last = dt.datetime.fromtimestamp(passed - passed % interval_seconds(DEFAULT_SLIDE), dt.timezone.utc)
     spark = rows.sparkSession
-    complete_windows(spark, spark.createDataFrame([], rows.schema), 2 * int(progress["batchId"]) + 1, output, quiet, last)
+    latest = _next_windows(spark, output).agg(F.max("step")).first()[0]
+    if latest is not None:
+        # Batches have even steps: this one comes after the last of them, and replaces itself if repeated.
+        complete_windows(spark, spark.createDataFrame([], rows.schema), latest | 1, output, quiet, last)
 
 
-def read_rows(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/rows").drop("step")
+def read_rows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """All rows so far, with the columns of ``schema``; none before the first window has closed."""
+    return store.read_if_exists(spark, f"{output}/rows", schema)

@@ -256,7 +256,7 @@ def _idle_job(spark: SparkSession, folder: str, analysis: str, output: str, quie
 
     analyzer(spark, folder, output, completed)
     idle.complete_to_watermark(*started[0], output, quiet)
-    return idle.read_rows(spark, output)
+    return idle.read_rows(spark, output, started[0][1].schema)
 
 
 def stream_idle_symbols(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
