@@ -51,34 +51,30 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     after every document. Word numbers are places in ``vocabulary`` plus two.
     """
 
-    def shard(ids: list, texts: list[list[bytes]], name: str, id_type: pa.DataType) -> pa.RecordBatch:
-        numbers: dict[bytes, int] = {}
-        numbered = np.full(sum(map(len, texts)) + len(texts) + 1, fm_index.BREAK, np.int64)
-        numbered[-1] = fm_index.END
-        starts = [0]
-        for words in texts:
-            at = starts[-1]
-            numbered[at : at + len(words)] = [numbers.setdefault(word, len(numbers) + 2) for word in words]
-            starts.append(at + len(words) + 1)
-        index = fm_index.build(numbered)
+    def shard(ids: list, texts: list[np.ndarray], numbers: dict[bytes, int], name: str, id_type: pa.DataType) -> pa.RecordBatch:
+        starts = np.cumsum([0, *map(len, texts)])
+        index = fm_index.build(np.concatenate([*texts, [fm_index.END]]))
         row = {"shard": name, "ids": ids, "starts": starts, "vocabulary": b" ".join(numbers), **index}
         types = {"ids": pa.list_(id_type), "starts": pa.list_(pa.int32()), "levels": pa.list_(pa.binary())}
         return pa.RecordBatch.from_arrays([pa.array([v], types.get(k)) for k, v in row.items()], list(row))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size, n = [], [], 0, 0
+        ids, texts, numbers, size, n = [], [], {}, 0, 0
         partition, id_type = TaskContext.get().partitionId(), pa.null()
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids.append(doc_id.as_py())
-                texts.append(normal_words(text.as_py()))
-                size += len(texts[-1])
+            for i in range(batch.num_rows):
+                ids.append(batch.column(0)[i].as_py())
+                words = normal_words(batch.column(1)[i].as_py())
+                # Only the numbers are kept, with the break that ends a text.
+                texts.append(np.array([*(numbers.setdefault(w, len(numbers) + 2) for w in words), fm_index.BREAK], np.int32))
+                size += len(words)
                 if size >= SHARD_WORDS:
-                    yield shard(ids, texts, f"{partition}-{n}", id_type)
-                    ids, texts, size, n = [], [], 0, n + 1
+                    yield shard(ids, texts, numbers, f"{partition}-{n}", id_type)
+                    ids, texts, numbers, size, n = [], [], {}, 0, n + 1
+            del batch  # before the next one is read
         if ids:
-            yield shard(ids, texts, f"{partition}-{n}", id_type)
+            yield shard(ids, texts, numbers, f"{partition}-{n}", id_type)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     return rows.mapInArrow(indexed, INDEX_SCHEMA.format(id=rows.schema["id"].dataType.simpleString()))

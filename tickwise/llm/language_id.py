@@ -9,6 +9,7 @@ with the least wins.
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -192,7 +193,10 @@ def identify(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        return itertools.chain.from_iterable(map(of_batch, batches))
+
+    def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if batch.num_rows:
             sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(sizes // BLOCK_CHARS)) + 1
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):

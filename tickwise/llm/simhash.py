@@ -61,10 +61,12 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, fingerprint`` (64 bits as a long) of every row."""
 
+    def of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])
+
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])
+        return map(of_batch, batches)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     return rows.mapInArrow(computed, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
