@@ -112,4 +112,4 @@ def complete_to_watermark(query: StreamingQuery, rows: DataFrame, output: str, q
 
 def read_rows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """All rows so far, with the columns of ``schema``; none before the first window has closed."""
-    return store.read_if_exists(spark, f"{output}/rows", schema)
+    return store.read_if_exists(spark, f"{output}/rows", schema).select(schema.fieldNames())
