@@ -34,6 +34,23 @@ def test_short_article_beside_long_unmarked_text():
     assert main_text(page) == "Text itself"
 
 
+def test_story_among_marked_teasers():
+    story = [PARAGRAPH.format(i) for i in range(4)]
+    card = '<article><h3><a href="/{0}">Story {0}</a></h3><p>What story {0} tells.</p></article>'
+    for cards in (1, 5):
+        teasers = "".join(card.format(i) for i in range(cards))
+        page = f"<body><div class='story'><p>{'<p>'.join(story)}</div><div class='more'>{teasers}</div></body>"
+        assert main_text(page).split("\n") == story
+
+
+def test_article_in_several_marked_elements():
+    parts = [[PARAGRAPH.format(f"{i} {j}") for j in range(n)] for i, n in enumerate((1, 3, 2))]
+    for parts in (parts, [part[:1] for part in parts]):
+        marked = "".join(f"<article><p>{'<p>'.join(part)}</article>" for part in parts)
+        for page in (f"<body>{AROUND}{marked}{AFTER}", f"<body>{AROUND}<div>{marked}</div>{AFTER}"):
+            assert main_text(page).split("\n") == sum(parts, [])
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", " \n ", "<p", "<script>x", "<body><nav>menu</nav></body>")] == [""] * 6
     assert main_text("just text &lt;b&gt;") == "just text <b>"

@@ -2,8 +2,9 @@
 
 The density of a DOM node is its characters per tag, lowered by the share of them in links.
 Running text makes dense nodes, and the node whose children's densities add up highest holds
-the article. The lowest density on the way from there up to the body is the threshold at which
-text beside that path still belongs to the article.
+the article. Where that node lies in an element marked as article or main content, all of that
+element is taken. The lowest density on the way from there up to the body is the threshold at
+which text beside that path still belongs to the article.
 """
 
 from __future__ import annotations
@@ -55,6 +56,8 @@ AROUND = re.compile(
     r"pager|search|complementary|contentinfo|dialog|alert)(?![^\s_-])",
     re.I,
 )
+#: Elements by which a page marks its own articles.
+MARKED = ("article", "main")
 #: Share of the threshold that text beside the path needs; short parts are less dense than the whole.
 SHORTER_PART = 0.4
 
@@ -156,6 +159,15 @@ class _Page:
             found.append(c / t * max(0.0, log(max(c / max(lc, 1) * t / max(lt, 1), 1.0)) / max(log(base), 1.0)))
         return found
 
+    def _links_within(self, root: int) -> bool:
+        inside = {root}
+        for i in range(root + 1, len(self.tags)):
+            if self.parents[i] in inside:
+                if self.tags[i] == "a":
+                    return True
+                inside.add(i)
+        return False
+
     def article(self) -> set[int]:
         """Nodes whose subtrees make up the main text."""
         density = self.densities()
@@ -163,24 +175,31 @@ class _Page:
         for i in range(1, len(density)):
             if not self.dropped[i]:
                 sums[self.parents[i]] += density[i]
-        # Where the page itself says what its article is, only that is searched.
-        inside = [tag in ("article", "main") for tag in self.tags]
-        for i in range(1, len(inside)):
-            inside[i] = not self.dropped[i] and (inside[i] or inside[self.parents[i]])
-        nodes = [i for i in range(len(sums)) if inside[i] and density[i]] or range(len(sums))
-        best = max(nodes, key=lambda i: (sums[i], density[i]))
-        if not sums[best] and not inside[best]:
+        best = max(range(len(sums)), key=lambda i: (sums[i], density[i]))
+        if not sums[best]:
             return {0}
+        holder = [0] * len(sums)  # nearest marked element that holds the node
+        for i in range(1, len(sums)):
+            holder[i] = i if self.tags[i] in MARKED else holder[self.parents[i]]
+        if not holder[best]:
+            # One article in several marked elements: the others are found beside the densest.
+            parts = [i for i in range(1, len(sums)) if self.parents[i] == best and holder[i] == i and density[i]]
+            if 2 * sum(density[i] for i in parts) > sums[best]:
+                best = max(parts, key=lambda i: density[i])
+            else:
+                marked = [i for i in range(1, len(sums)) if holder[i] == i and density[i] and not holder[self.parents[i]]]
+                # A teaser links to its story; the only marked element without any link is a story itself.
+                if len(marked) == 1 and not self._links_within(marked[0]):
+                    return {marked[0]}
         path = [best]
         while self.parents[path[-1]] >= 0:
             path.append(self.parents[path[-1]])
-        for node in path:
-            if self.tags[node] in ("article", "main"):
-                return {node}
         inner = [node for node in path if self.tags[node] not in ("html", "body")]
         if not inner:
             return {best}
         threshold = min(density[node] for node in inner)
+        best = holder[best] or best
+        path = path[path.index(best) :]
         found, child_on_path = {best}, {self.parents[node]: node for node in path}
         for i in range(1, len(density)):
             on_path = child_on_path.get(self.parents[i])
