@@ -51,6 +51,15 @@ def test_article_in_several_marked_elements():
             assert main_text(page).split("\n") == sum(parts, [])
 
 
+def test_names_within_the_article():
+    a, b, c, d = (PARAGRAPH.format(n) for n in "abcd")
+    links = '<div class="related"><a href="/1">Another story to read</a> <a href="/2">One more story to read</a></div>'
+    text = f"""<h1>Title</h1><section id="intro"><p>{a}<p>{a}</section><section id="related-work"><h2 id="search-results">Found</h2>
+        <p>{b}</section><div class="notice"><p>{c}</div>{links}<div class="share">Share</div><section id="menu"><p>{d}</section>"""
+    kept = ["Title", a, a, "Found", b, c, d]
+    assert main_text(f"<body>{AROUND}<article>{text}</article>{AFTER}").split("\n") == kept
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", " \n ", "<p", "<script>x", "<body><nav>menu</nav></body>")] == [""] * 6
     assert main_text("just text &lt;b&gt;") == "just text <b>"

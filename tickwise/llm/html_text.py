@@ -23,7 +23,7 @@ TOKEN = re.compile(
     re.S,
 )
 SPACE = re.compile(r"\s+")
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no mark-up; it ends at their own end tag only.
@@ -56,8 +56,13 @@ AROUND = re.compile(
     r"pager|search|complementary|contentinfo|dialog|alert)(?![^\s_-])",
     re.I,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements by which a page marks its own articles.
 MARKED = ("article", "main")
+#: How far an element's names mark it: a section's id is often made from its heading ("related-work").
+NOT_NAMED, LIKE_A_HEADING, BY_ID, NAMED = range(4)
+#: Share of links in the text from which an element with such a name is no article text.
+LINK_SHARE = 0.5
 #: Share of the threshold that text beside the path needs; short parts are less dense than the whole.
 SHORTER_PART = 0.4
 
@@ -67,8 +72,11 @@ class _Page:
 
     def __init__(self, html: str):
         self.tags, self.parents, self.classes, self.dropped = ["html"], [-1], [""], [False]
+        self.around = [NOT_NAMED]  #: whether its names mark the node as surroundings, which its text may refute
+        self.holder = [0]  #: nearest marked element that holds the node, or 0
         self.texts: list[tuple[int, str]] = []  #: (node, text as written), or a blank for a line break
         self._parse(html)
+        self.never = self.dropped  #: parts that are dropped whatever their text
 
     def _parse(self, html: str) -> None:
         stack, at, end = [0], 0, len(html)
@@ -99,17 +107,29 @@ class _Page:
 
     def _open(self, stack: list[int], tag: str, attributes: str) -> None:
         parent = stack[-1]
-        names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)) if "=" in attributes else ""
-        around = tag in NOT_TEXT or (tag == "header" and not any(self.tags[i] in ("article", "main") for i in stack))
-        if names and tag not in ("html", "body", "article", "main"):
+        found = [(name.lower(), a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes)] if "=" in attributes else []
+        names = " ".join(value for _, value in found)
+        never = tag in NOT_TEXT or (tag == "header" and not any(self.tags[i] in MARKED for i in stack))
+        around = NOT_NAMED
+        if names and tag not in ("html", "body", *MARKED):
             top = self.tags[parent] in ("html", "body")
-            around = around or AROUND.search(names) is not None or (top and "header" in names.lower().split())
+            never = never or (top and "header" in names.lower().split())
+            if tag == "section" or tag in HEADINGS:
+                ids = [value.strip() for name, value in found if name == "id"]
+                if any(AROUND.search(value) for name, value in found if name != "id"):
+                    around = NAMED
+                elif tag == "section" and any(map(AROUND.search, ids)):
+                    around = BY_ID if any(map(AROUND.fullmatch, ids)) else LIKE_A_HEADING
+            elif AROUND.search(names):
+                around = NAMED
         elif names and tag == "article":
-            around = re.search(r"(?:^|[\s_-])comments?(?:$|[\s_-])", names, re.I) is not None
+            never = never or re.search(r"(?:^|[\s_-])comments?(?:$|[\s_-])", names, re.I) is not None
         self.tags.append(tag)
         self.parents.append(parent)
         self.classes.append(names)
-        self.dropped.append(self.dropped[parent] or around)
+        self.dropped.append(self.dropped[parent] or never)
+        self.around.append(around)
+        self.holder.append(len(self.tags) - 1 if tag in MARKED and not self.dropped[-1] else self.holder[parent])
         if tag not in VOID:
             stack.append(len(self.tags) - 1)
 
@@ -150,6 +170,7 @@ class _Page:
                 tags[up] += tags[i]
                 links[up] += links[i]
         page_share = link_chars[0] / max(chars[0], 1)
+        self.link_share = [lc / max(c, 1) for c, lc in zip(chars, link_chars)]
         found = []
         for c, lc, t, lt in zip(chars, link_chars, tags, links):
             if not c:
@@ -159,6 +180,35 @@ class _Page:
             found.append(c / t * max(0.0, log(max(c / max(lc, 1) * t / max(lt, 1), 1.0)) / max(log(base), 1.0)))
         return found
 
+    def drop_surroundings(self, chosen: int = 0) -> None:
+        """Drop what its names mark as surroundings.
+
+        Within an article (or the chosen node) names alone prove nothing: there, an element goes
+        only if it is mostly links or much less dense than the article.
+        """
+        if not any(self.around):
+            return
+        self.dropped = self.never
+        density, article, dropped = self.densities(), [0], [False]
+        siblings, node = set(), chosen
+        while node > 0:
+            if self.tags[node] == "section":
+                siblings.add(self.parents[node])
+            node = self.parents[node]
+        for i in range(1, len(density)):
+            parent, around = self.parents[i], self.around[i]
+            home = article[parent]
+            if around == LIKE_A_HEADING:
+                around = not (self.holder[i] or home or parent in siblings)
+            elif around == BY_ID:
+                around = not home
+            elif around and home:
+                sparse = self.tags[i] not in HEADINGS and density[i] < SHORTER_PART * density[home]
+                around = sparse or self.link_share[i] > LINK_SHARE
+            dropped.append(dropped[parent] or self.never[i] or bool(around))
+            article.append(home or (i if self.tags[i] == "article" or i == chosen else 0))
+        self.dropped = dropped
+
     def _links_within(self, root: int) -> bool:
         inside = {root}
         for i in range(root + 1, len(self.tags)):
@@ -170,6 +220,7 @@ class _Page:
 
     def article(self) -> set[int]:
         """Nodes whose subtrees make up the main text."""
+        self.drop_surroundings()
         density = self.densities()
         sums = [0.0] * len(density)
         for i in range(1, len(density)):
@@ -178,9 +229,7 @@ class _Page:
         best = max(range(len(sums)), key=lambda i: (sums[i], density[i]))
         if not sums[best]:
             return {0}
-        holder = [0] * len(sums)  # nearest marked element that holds the node
-        for i in range(1, len(sums)):
-            holder[i] = i if self.tags[i] in MARKED else holder[self.parents[i]]
+        holder = self.holder
         if not holder[best]:
             # One article in several marked elements: the others are found beside the densest.
             parts = [i for i in range(1, len(sums)) if self.parents[i] == best and holder[i] == i and density[i]]
@@ -191,6 +240,9 @@ class _Page:
                 # A teaser links to its story; the only marked element without any link is a story itself.
                 if len(marked) == 1 and not self._links_within(marked[0]):
                     return {marked[0]}
+        if any(self.around) and self.tags[best] not in ("html", "body"):
+            self.drop_surroundings(best)
+            density = self.densities()
         path = [best]
         while self.parents[path[-1]] >= 0:
             path.append(self.parents[path[-1]])
@@ -217,7 +269,8 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded, white space within a block becomes one space, and line
     breaks within a paragraph count as white space. Left out are menus, page headers, footers,
-    sidebars, notices, adverts, forms, scripts, styles and reader comments.
+    sidebars, notices, adverts, forms, scripts, styles and reader comments. Within the article,
+    class names like theirs count only on elements that are mostly links or hold little text.
     """
     if not html:
         return ""
