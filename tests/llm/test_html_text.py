@@ -60,6 +60,17 @@ def test_names_within_the_article():
     assert main_text(f"<body>{AROUND}<article>{text}</article>{AFTER}").split("\n") == kept
 
 
+def test_everything_dense_beside_the_densest_part():
+    a, b, c, d, e, f, g = (PARAGRAPH.format(n) for n in "abcdefg")
+    page = f"""<body>{AROUND}<div><h1>Title</h1><div class="lead">{a}</div><div class="body">{f"<p>{b}" * 12}</div>
+        <h3>Quoted</h3><blockquote>{c}</blockquote><ul><li>{d}</ul><pre>{e}</pre><h2>Numbers</h2><h3>All</h3>
+        <table><tr><td>{f}<td>{g}</table><h3>More stories</h3><div><a href="/1">One</a> <a href="/2">Two</a></div></div>{AFTER}"""
+    assert main_text(page).split("\n") == ["Title", a, *[b] * 12, "Quoted", c, d, e, "Numbers", "All", f, g]
+    sections = f'<section id="intro"><p>{a}<p>{b}</section><section id="related-work"><p>{c}</section>'
+    page = f'<body>{AROUND}<div>{sections}<section id="comments"><p>{d}</section></div>{AFTER}'
+    assert main_text(page).split("\n") == [a, b, c]
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", " \n ", "<p", "<script>x", "<body><nav>menu</nav></body>")] == [""] * 6
     assert main_text("just text &lt;b&gt;") == "just text <b>"

@@ -71,7 +71,7 @@ class _Page:
     """DOM of one page, as parallel lists in page order; a parent always stands before its children."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.classes, self.dropped = ["html"], [-1], [""], [False]
+        self.tags, self.parents, self.dropped = ["html"], [-1], [False]
         self.around = [NOT_NAMED]  #: whether its names mark the node as surroundings, which its text may refute
         self.holder = [0]  #: nearest marked element that holds the node, or 0
         self.texts: list[tuple[int, str]] = []  #: (node, text as written), or a blank for a line break
@@ -126,7 +126,6 @@ class _Page:
             never = never or re.search(r"(?:^|[\s_-])comments?(?:$|[\s_-])", names, re.I) is not None
         self.tags.append(tag)
         self.parents.append(parent)
-        self.classes.append(names)
         self.dropped.append(self.dropped[parent] or never)
         self.around.append(around)
         self.holder.append(len(self.tags) - 1 if tag in MARKED and not self.dropped[-1] else self.holder[parent])
@@ -253,13 +252,20 @@ class _Page:
         best = holder[best] or best
         path = path[path.index(best) :]
         found, child_on_path = {best}, {self.parents[node]: node for node in path}
-        for i in range(1, len(density)):
-            on_path = child_on_path.get(self.parents[i])
-            if on_path is None or self.parents[i] == best or i == on_path or self.dropped[i]:
+        follows, headed = {}, {}  # by parent: whether kept text follows, and whether a heading stands before it
+        for i in range(len(density) - 1, 0, -1):
+            up = self.parents[i]
+            if up not in child_on_path or up == best or self.dropped[i] or not (density[i] or i == child_on_path[up]):
+                continue
+            if self.tags[i] in HEADINGS:
+                headed[up] = True
+                if self.tags[i] == "h1" or follows.get(up):
+                    found.add(i)
                 continue
-            alike = (self.tags[i], self.classes[i]) == (self.tags[on_path], self.classes[on_path])
-            dense = density[i] >= SHORTER_PART * threshold
-            if self.tags[i] == "h1" or (dense and (alike or self.tags[i] in ("h2", "p"))):
+            kept = i == child_on_path[up] or density[i] >= SHORTER_PART * threshold
+            follows[up] = kept or (follows.get(up, False) and not headed.get(up))
+            headed[up] = False
+            if kept and i != child_on_path[up]:
                 found.add(i)
         return found
 
