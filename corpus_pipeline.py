@@ -3,50 +3,71 @@
 Every stage takes ``(spark, docs, folder)``, works on all documents that the stage before it
 kept, and returns those that it keeps. Between stages the documents are written to shared
 storage and read again, so a stage that is lost is redone from there.
+
+Rows are judged and removed one by one, whatever their ids: ids may be null, repeated, or shared
+by different texts. For that the first stage numbers the rows in a column of its own, which the
+documents keep until they are mixed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, language_id, quality_rules, simhash, source_mixing
 from tickwise.llm.queries import held_out, table
 from tickwise.sources.store import written
 
 
+#: Number of a document's row, unique within the corpus.
+ROW = "corpus_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with row numbers; new ones are written with the rows, so that they stay the same."""
+    return docs if ROW in docs.columns else written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids; documents without an id stay.
+    """``docs`` without the rejected rows.
 
-    The ids are written first: where they are few, Spark then knows it and texts stay in place.
+    Their numbers are written first: where they are few, Spark then knows it and texts stay in place.
     """
-    return docs.join(written(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(written(rejected.select(ROW), "rejected"), ROW, "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that can be told; texts without any letter go."""
-    found = language_id.identify(docs, language_id.learn(docs.filter(~held_out())))
+    docs = _numbered(docs)
+    found = language_id.identify(docs, language_id.learn(docs.filter(~held_out())), ROW)
     return _without(docs, found.filter(found["lang_pred"] == language_id.UNDETERMINED))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return _without(docs, quality_rules.quality_ledger(docs).filter(~quality_rules.passes("v1")))
+    docs = _numbered(docs)
+    return _without(docs, quality_rules.quality_ledger(docs, ROW).filter(~quality_rules.passes("v1")))
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    return _without(docs, simhash.later_copies(simhash.near_duplicates(docs, shingle_words=4, max_distance=4)))
+    """One document of every group of near-duplicates: the one with the smallest id, null last."""
+    docs = _numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(ROW).alias("row"))
+    placed = docs.select(place.alias("place"), "text")
+    copies = simhash.later_copies(simhash.near_duplicates(placed, 4, 4, id_column="place"), "place")
+    return _without(docs, copies.select(F.col("place.row").alias(ROW)))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not repeat too much of the benchmark."""
-    found = decontamination.find_contamination(spark, docs, table(spark, folder, "benchmark"))
+    docs = _numbered(docs)
+    found = decontamination.find_contamination(spark, docs, table(spark, folder, "benchmark"), id_column=ROW)
     return _without(docs, found.filter("contaminated"))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents as often as their source's weight asks, cut at its budget."""
-    return source_mixing.write_mix(spark, docs)
+    return source_mixing.write_mix(spark, docs.drop(ROW))
 
 
 STAGES = [

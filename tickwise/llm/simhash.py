@@ -295,6 +295,6 @@ def near_duplicates(
     )
 
 
-def later_copies(duplicates: DataFrame) -> DataFrame:
-    """Documents with a smaller ``doc_id`` in their component: all that a group can do without."""
-    return duplicates.filter(F.col("doc_id") != F.col("component_id"))
+def later_copies(duplicates: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Documents with a smaller id in their component: all that a group can do without, if ids are unique."""
+    return duplicates.filter(F.col(id_column) != F.col("component_id"))
