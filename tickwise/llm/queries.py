@@ -70,3 +70,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def repetition_digests(found: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    order = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_longest", order).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("_longest.s").alias("start"),
+        (-F.col("_longest.l")).alias("length"),
+        F.col("_longest.p").alias("period"),
+        F.floor(-1000 * F.col("_longest.l") / F.col("_longest.p")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
