@@ -16,16 +16,15 @@ import pyarrow.compute as pc
 #: Bytes of text taken at a time; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 21
 #: Bytes whose word codes are computed at a time.
-STEP_BYTES = 1 << 18
+STEP_BYTES = 1 << 16
 
 BLANKS = b" \t\n\v\f\r"
 FACTOR = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def byte_codes(separators: bytes, fold_case: bool = False) -> np.ndarray:
     """A code per byte value: 0 for separators; with ``fold_case``, A-Z have those of a-z."""
-    codes = _BYTE_CODES.copy()
+    codes = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
     if fold_case:
         codes[65:91] = codes[97:123]
     codes[list(separators)] = 0
@@ -44,9 +43,6 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, factor, np.uint64)]))
 
 
-_UP, _DOWN = _powers(FACTOR, 2 * STEP_BYTES), _powers(pow(FACTOR, -1, 1 << 64), 2 * STEP_BYTES)
-
-
 @dataclass
 class Words:
     """Words of a block of texts: word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words from ``first[t]`` to ``first[t + 1]``."""
@@ -80,9 +76,10 @@ def find_words(texts: pa.Array, codes_of_bytes: np.ndarray) -> Words:
 def _word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes_of_bytes: np.ndarray) -> np.ndarray:
     codes = np.empty(len(starts), np.uint64)
     cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + STEP_BYTES, STEP_BYTES)))
+    longest = int((ends[cuts[1:] - 1] - starts[cuts[:-1]]).max(initial=1))
+    up, down = _powers(FACTOR, longest), _powers(pow(FACTOR, -1, 1 << 64), min(longest, STEP_BYTES))
     for low, high in zip(cuts[:-1], cuts[1:]):
         begin, end = starts[low], ends[high - 1]
-        up, down = (_UP, _DOWN) if end - begin <= len(_UP) else (_powers(FACTOR, end - begin), _DOWN)
         sums = np.add.reduceat(codes_of_bytes[data[begin:end]] * up[: end - begin], starts[low:high] - begin)
         codes[low:high] = sums * down[starts[low:high] - begin]
     return codes
