@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, html_text, language_id, license_scan, quality_rules, simhash, source_mixing, url_filters
+from tickwise.llm import (
+    collocations,
+    decontamination,
+    html_text,
+    language_id,
+    license_scan,
+    quality_model,
+    quality_rules,
+    simhash,
+    source_mixing,
+    url_filters,
+)
+from tickwise.sources.store import written
 
 #: Host, path and action of the crawl rules.
 URL_RULES = (
@@ -86,3 +98,21 @@ def repetition_digests(found: DataFrame) -> DataFrame:
         F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+#: Least score of a document that counts as good.
+GOOD_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document; a fifth of all ids is kept from training to measure it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    pooled = written(quality_model.pool(docs, quality_model.word_vectors(docs)), "pooled-documents")
+    found = quality_model.score(pooled, quality_model.learn(pooled, table(spark, folder, "labels").filter(~aside)))
+    return found.select("doc_id", aside.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.find_collocations(table(spark, folder, "documents"))

@@ -55,17 +55,22 @@ class Words:
     first: np.ndarray
 
 
-def find_words(texts: pa.Array, codes_of_bytes: np.ndarray) -> Words:
-    """The words of ``texts`` (binary, UTF-8), which the bytes with code 0 separate; a null has none."""
+def find_words(texts: pa.Array, codes_of_bytes: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """The words of ``texts`` (binary, UTF-8), which the bytes with code 0 separate; a null has none.
+
+    With ``kinds``, a number from 1 on per byte value, a word also ends where the kind changes.
+    """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (codes_of_bytes != 0)[data]
-    begins = inside[1:-1] & ~inside[:-2]
-    ends = inside[1:-1] & ~inside[2:]
+    kinds = (codes_of_bytes != 0) * (np.uint8(1) if kinds is None else kinds.astype(np.uint8))
+    kind = np.zeros(len(data) + 2, np.uint8)
+    kind[1:-1] = kinds[data]
+    inside = kind != 0
+    changes = kind[1:] != kind[:-1]
+    begins, ends = inside[1:-1] & changes[:-1], inside[1:-1] & changes[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     begins[edges] |= inside[edges + 1]  # a text ends a word even without a separator
     ends[edges - 1] |= inside[edges]
