@@ -32,6 +32,9 @@ REJECTS = {
     f'{{"symbol":"A",{TIME}}}': None,
     f'{{"symbol":"A",{BAR},"x":1}}': None,
     '{"symbol":': None,
+    f'{{"Symbol":"A",{TIME},{BAR}}} and more': None,
+    f'{{"Symbol":"A",{TIME},{BAR}}} {{"Symbol":"B",{TIME},{BAR}}}': None,
+    f'{{"Symbol":"A",{TIME},{BAR}}}, 1': None,
     "": None,
 }
 

@@ -166,3 +166,21 @@ def test_results_do_not_depend_on_session_time_zone(spark, small, job, sql):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert not compare(result, duckdb_frame(sql, small))
+
+
+def test_correlation_groups_with_a_constant_price(spark, tmp_path):
+    """Made-up symbols: two move together, one moves on its own, one never moves."""
+    draw, ticks, price = random.Random(6), [], {"AA": 50.0, "AB": 80.0, "BX": 30.0, "CC": 9.0}
+    for second in range(0, 86_400, 300):
+        step, other = draw.uniform(-0.01, 0.01), draw.uniform(-0.01, 0.01)
+        for symbol, change in {"AA": step, "AB": step, "BX": other, "CC": 0.0}.items():
+            price[symbol] *= 1 + change
+            ticks.append((symbol, second, round(price[symbol], 4), 1))
+    land_ticks(spark, str(tmp_path), ticks)
+    groups = {row["symbol"]: tuple(row)[1:] for row in models.symbol_correlation_groups(spark, str(tmp_path)).collect()}
+    assert groups == {"AA": ("AA", 2), "AB": ("AA", 2), "BX": ("BX", 1), "CC": ("CC", 1)}
+
+
+def test_correlation_groups_of_the_whole_feed(spark, medium):
+    rows = models.symbol_correlation_groups(spark, medium).collect()
+    assert len(rows) == len({row["symbol"] for row in rows}) > 10

@@ -33,15 +33,9 @@ JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 # optional Z or +-HH:mm offset; without an offset the time is UTC.
 PAYLOAD_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
 
-# Prices of this magnitude or more are rejected; smaller ones fit EXACT_DECIMAL.
+# Prices of this magnitude or more are rejected.
 PRICE_LIMIT = 1e16
 
-# Decimal type for price sums, exact for prices of up to 10 decimal places.
-EXACT_DECIMAL = "decimal(27,10)"
-
-# Widest decimal whose differences keep the same scale, for sums of sums.
-WIDE_DECIMAL = "decimal(37,10)"
-
 
 def _full(pattern: str) -> str:
     # \z is the absolute end of input; $ would also match before a final line break.
@@ -80,6 +74,11 @@ def _single_value(value: Column, parsed: Column) -> Column:
     return one_element & (~value.contains("]") | closed_in_object)
 
 
+def is_one_value(value: Column) -> Column:
+    """Whether ``value`` is one JSON value with nothing after it."""
+    return _single_value(value, _parsed_message(value)) & _parsed_message(value).isNotNull()
+
+
 def _has_unknown_key(obj: Column, allowed: tuple[str, ...]) -> Column:
     return F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(k) for k in allowed]))) > 0
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.decode import EXACT_DECIMAL, WIDE_DECIMAL
+from tickwise.functions.exact import exact_difference, exact_mean, exact_sum, exact_total
 from tickwise.operators.windows import (
     DEFAULT_SIZE,
     DEFAULT_SLIDE,
@@ -22,16 +22,6 @@ from tickwise.operators.windows import (
 )
 
 
-def exact_sum(column: str) -> Column:
-    """Exact sum of a price column: each double is read back as its shortest decimal."""
-    return F.sum(F.col(column).cast(EXACT_DECIMAL))
-
-
-def exact_mean(total: Column, n: Column) -> Column:
-    """Exact decimal total divided once by a count, as a double; null when the count is 0."""
-    return F.when(n > 0, total.cast("double") / n)
-
-
 def window_aggregate(
     ticks: DataFrame,
     measures: dict[str, Column],
@@ -81,7 +71,7 @@ def average_profit(ticks: DataFrame, size: str = DEFAULT_SIZE, slide: str = DEFA
         "window_start",
         "window_end",
         "symbol",
-        exact_mean(F.col("sum_close") - F.col("sum_open"), F.col("n")).alias("avg_profit"),
+        exact_mean(exact_difference(F.col("sum_close"), F.col("sum_open")), F.col("n")).alias("avg_profit"),
         "n",
     )
 
@@ -155,8 +145,8 @@ def windows_from_panes(panes: DataFrame, sizes_minutes: list[int], slide: str =
     for frame in frames[1:]:
         fanned = fanned.unionByName(frame)
     sums = fanned.groupBy("window_minutes", "window_start", "symbol").agg(
-        F.sum("sum_close").cast(WIDE_DECIMAL).alias("sum_close"),
-        F.sum("sum_open").cast(WIDE_DECIMAL).alias("sum_open"),
+        exact_total("sum_close").alias("sum_close"),
+        exact_total("sum_open").alias("sum_open"),
         F.sum("n").alias("n"),
     )
     return sums.select(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.decode import PRICE_KEYS, TOP_LEVEL_KEYS, decode_stages
+from tickwise.functions.decode import PRICE_KEYS, TOP_LEVEL_KEYS, decode_stages, is_one_value
 from tickwise.operators.quality import nfkc_upper_trimmed, sanity_rules
 from tickwise.plans.history import decode_ticks_job, read_split
 from tickwise.plans.windows import topic_ticks
@@ -46,7 +46,8 @@ def repaired_ticks(rejects: DataFrame) -> DataFrame:
     keys are dropped; foreign time formats are read. What remains is written as a plain message
     and has to pass the usual decoding.
     """
-    parsed = rejects.withColumn("obj", F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>"))
+    obj = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    parsed = rejects.withColumn("obj", F.when(is_one_value(F.col("value")), obj))
     keyed = parsed.filter(F.col("obj").isNotNull()).select("*", *[_spellings(F.col("obj"), k).alias(f"k_{k}") for k in TOP_LEVEL_KEYS])
     bars = keyed.withColumn("bar", F.try_variant_get(F.try_element_at("obj", F.get("k_priceData", 0)), "$", "map<string,variant>"))
     bars = bars.select("*", *[_spellings(F.col("bar"), k).alias(f"k_{k}") for k in PRICE_KEYS])

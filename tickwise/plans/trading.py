@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.decode import EXACT_DECIMAL
-from tickwise.operators.aggregates import exact_sum
+from tickwise.functions.exact import compare_means, exact_sum, exact_total
 from tickwise.operators.decoding import decode_file_lines
 from tickwise.operators.windows import add_seconds, floor_time
 from tickwise.plans.reference_sql import sliding_windows, with_ticks
@@ -39,13 +38,6 @@ def session_gaps_per_symbol(spark: SparkSession, folder: str, gap_seconds: int =
     ).drop("session")
 
 
-def _compared(short_sum: Column, short_n: Column, long_sum: Column, long_n: Column) -> Column:
-    """Sign of short_sum / short_n - long_sum / long_n, exact wherever the products fit a decimal."""
-    product = lambda total, n: total.try_cast(EXACT_DECIMAL) * n.cast("decimal(10,0)")
-    exact = F.signum(product(short_sum, long_n) - product(long_sum, short_n))
-    return F.coalesce(exact, F.signum(short_sum.cast("double") / short_n - long_sum.cast("double") / long_n))
-
-
 def crossover_backtest(spark: SparkSession, folder: str, short_panes: int = 2, long_panes: int = 12) -> DataFrame:
     """Trades of a crossover rule: buy when the short moving average rises above the long one.
 
@@ -60,18 +52,19 @@ def crossover_backtest(spark: SparkSession, folder: str, short_panes: int = 2, l
     )
     spread = panes.select("*", F.explode(F.sequence(F.lit(1), F.lit(long_panes))).alias("k"))
     recent = F.col("k") <= short_panes
+    spread = spread.withColumn("recent", F.when(recent, F.col("total")))
     ends = (
         spread.groupBy("symbol", add_seconds(F.col("pane"), F.col("k") * PANE_SECONDS).alias("end"))
         .agg(
-            F.sum(F.when(recent, F.col("total"))).alias("short_sum"),
+            exact_total("recent").alias("short_sum"),
             F.sum(F.when(recent, F.col("n"))).alias("short_n"),
-            F.sum("total").alias("long_sum"),
+            exact_total("total").alias("long_sum"),
             F.sum("n").alias("long_n"),
             F.max(F.when(recent, F.col("latest"))).alias("latest"),
         )
         .filter(F.col("short_n") > 0)
     )
-    side = _compared(F.col("short_sum"), F.col("short_n"), F.col("long_sum"), F.col("long_n"))
+    side = compare_means(F.col("short_sum"), F.col("short_n"), F.col("long_sum"), F.col("long_n"))
     in_time = Window.partitionBy("symbol").orderBy("end")
     sides = ends.select("symbol", "end", F.col("latest.close").alias("price"), side.alias("side")).filter("side != 0")
     # Sides alternate at crossings, so the crossing after a buy is its sell.

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.decode import WIDE_DECIMAL
+from tickwise.functions.exact import exact_difference, exact_mean, exact_sum, exact_total
 from tickwise.operators import aggregates, ranking
-from tickwise.operators.aggregates import exact_mean, exact_sum
 from tickwise.operators.decoding import decode_ticks
 from tickwise.operators.windows import (
     DEFAULT_SIZE,
@@ -232,7 +231,7 @@ def multi_window_average_profit(
         "window_start",
         "window_end",
         "symbol",
-        exact_mean(F.col("sum_close") - F.col("sum_open"), F.col("n")).alias("avg_profit"),
+        exact_mean(exact_difference(F.col("sum_close"), F.col("sum_open")), F.col("n")).alias("avg_profit"),
         "n",
     )
 
@@ -263,7 +262,7 @@ def symbol_activity_summary(spark: SparkSession, folder: str, size: str = DEFAUL
         F.sum("n").alias("n"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.sum("sum_close").alias("sum_close"),
+        exact_total("sum_close").alias("sum_close"),
         F.sum("total_volume").alias("total_volume"),
     )
     starts = window_starts_of_pane(F.col("pane_start"), interval_seconds(size), slide_s)
@@ -350,8 +349,8 @@ def exchange_average_profit(spark: SparkSession, folder: str, size: str = DEFAUL
     grouped = joined.groupBy("window_start", "window_end", "exchange", "currency").agg(
         F.count(F.lit(1)).alias("symbols"),
         F.sum("n").alias("n"),
-        F.sum("sum_close").cast(WIDE_DECIMAL).alias("sum_close"),
-        F.sum("sum_open").cast(WIDE_DECIMAL).alias("sum_open"),
+        exact_total("sum_close").alias("sum_close"),
+        exact_total("sum_open").alias("sum_open"),
     )
     return grouped.select(
         "window_start",
@@ -360,7 +359,7 @@ def exchange_average_profit(spark: SparkSession, folder: str, size: str = DEFAUL
         "currency",
         "symbols",
         "n",
-        exact_mean(F.col("sum_close") - F.col("sum_open"), F.col("n")).alias("avg_profit"),
+        exact_mean(exact_difference(F.col("sum_close"), F.col("sum_open")), F.col("n")).alias("avg_profit"),
     )
 
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.decode import EXACT_DECIMAL
-from tickwise.operators.aggregates import exact_mean, exact_sum
+from tickwise.functions.exact import as_double, exact_difference, exact_mean, exact_price, exact_sum, exact_total
 from tickwise.operators.decoding import DECODED_TICK_COLUMNS, decode_file_lines, decode_messages
 from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, flatten_window, window_column
 from tickwise.schemas import LINE_KEY, MESSAGE_KEY, MESSAGE_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
@@ -171,7 +170,7 @@ def _steps(parts: Column) -> Column:
     """Total gain and loss from each part's last close to the next part's first."""
     changes = F.transform(
         F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))),
-        lambda part, i: (part["first"] - F.get(parts, i)["last"]).cast("double"),
+        lambda part, i: as_double(exact_difference(part["first"], F.get(parts, i)["last"])),
     )
     total = lambda sign: F.aggregate(changes, F.lit(0.0), lambda sum_, c: sum_ + F.greatest(sign * c, F.lit(0.0)))
     return F.struct(total(1).alias("gain"), total(-1).alias("loss"))
@@ -185,7 +184,7 @@ def relative_strength(
     Only a pane's ticks are put in order at a time; a pane then stands for its first and last
     close and its gains and losses, and the windows add up panes and the steps between them.
     """
-    close = F.col("close").cast(EXACT_DECIMAL)
+    close = exact_price(F.col("close"))
     tick = F.struct("ts", "topic", "partition", "offset", close.alias("first"), close.alias("last"))
     ordered = (
         ticks.withWatermark("ts", watermark)
@@ -233,7 +232,7 @@ def pane_window_sums(
         )
     )
     rolled = panes.groupBy(F.window(F.window_time("pane"), size, pane).alias("window"), "symbol").agg(
-        F.sum("sum_close").alias("sum_close"), F.sum("sum_open").alias("sum_open"), F.sum("n").alias("n")
+        exact_total("sum_close").alias("sum_close"), exact_total("sum_open").alias("sum_open"), F.sum("n").alias("n")
     )
     return rolled
 
@@ -255,7 +254,7 @@ def max_profit_rows(sums: DataFrame) -> DataFrame:
     its symbols are final.
     """
     profits = sums.select(
-        "window", "symbol", exact_mean(F.col("sum_close") - F.col("sum_open"), F.col("n")).alias("avg_profit")
+        "window", "symbol", exact_mean(exact_difference(F.col("sum_close"), F.col("sum_open")), F.col("n")).alias("avg_profit")
     )
     key = F.struct((-F.col("avg_profit")).alias("neg"), F.col("symbol"))
     best = profits.groupBy("window").agg(F.min_by(F.struct("symbol", "avg_profit"), key).alias("best"))
