@@ -11,7 +11,7 @@ from tests.test_golden import TICKS, message
 from tickwise.plans import history, windows
 from tickwise.schemas import MESSAGE_SCHEMA
 from tickwise.sources.topic import message_stream
-from tickwise.streaming import idle, jobs, runs, tables
+from tickwise.streaming import jobs, runs, tables
 from tickwise.streaming.runs import await_all
 
 
@@ -128,21 +128,21 @@ def test_idle_stream_resumes_without_repeating_windows(spark, scratch):
     assert [sum(r[1] == s for r in rows) for s in ("AAA", "BBB")] == [17, 5]
 
 
-def test_idle_symbols_keep_their_windows_across_batches_and_retries(spark, scratch):
-    """A quiet market: the next tick comes 40 minutes later, and the batch that brings it is retried."""
-    schema = "window_start timestamp, window_end timestamp, symbol string, avg_close double, n long"
-    at = lambda minute: dt.datetime(2024, 1, 1, 10, minute)
-    batch = lambda *rows: spark.createDataFrame([(at(m), at(m + 10), s, 1.0, 1) for m, s in rows], schema)
-    quiet = {"n": F.lit(0)}
-    idle.complete_windows(spark, batch((0, "A"), (5, "A"), (5, None)), 0, scratch, quiet)
-    for _ in range(2):
-        idle.complete_windows(spark, batch((20, "A"), (15, "B")), 2, scratch, quiet)
-    idle.complete_windows(spark, batch(), 3, scratch, quiet, at(25).replace(tzinfo=dt.timezone.utc))
-    rows = idle.read_rows(spark, scratch, batch().schema).collect()
-    got = sorted(((r.symbol or "", r.window_start.minute, r.n) for r in rows))
-    busy = {("A", 0), ("A", 5), ("", 5), ("A", 20), ("B", 15)}
-    first = {"A": 0, "": 5, "B": 15}
-    assert got == sorted((s, m, int((s, m) in busy)) for s in first for m in range(first[s], 30, 5))
+def test_idle_state_stays_at_one_entry_per_symbol(spark, scratch):
+    """A busy symbol moves the watermark on while the others keep quiet, in many batches."""
+    source, output = f"{scratch}/feed/tick_messages.parquet", f"{scratch}/out"
+    for i in range(6):
+        hour = f"2024-01-01 {10 + i}:0"
+        ticks = [("BUSY", f"{hour}{k}:00", 1, 1, 1, 1, 1) for k in range(3)] + [(f"Q{i}", f"{hour}0:30", 1, 1, 1, 1, 1)]
+        land(spark, source, ticks, 10 * i)
+        runs.stream_idle_symbols(spark, f"{scratch}/feed", output)
+    progress = spark.read.format("statestore").option("operatorId", 0).option("stateVarName", "due").load(f"{output}/_checkpoints/with_idle")
+    assert progress.count() == 6
+    rows = spark.read.parquet(f"{output}/with_idle")
+    assert rows.count() == rows.select("window_start", "symbol").distinct().count()
+    # The watermark ends at 15:01, so the last closed window starts at 14:50; each symbol starts at x:55.
+    counts = {r["symbol"]: r["count"] for r in rows.groupBy("symbol").count().collect()}
+    assert counts == {"BUSY": 60, **{f"Q{i}": 60 - 12 * i for i in range(5)}}
 
 
 def test_first_copies_across_batches(spark, scratch):

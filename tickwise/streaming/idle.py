@@ -1,115 +1,111 @@
 """Window jobs in which a symbol, once seen, has a row for every later window.
 
-Spark's windowed state closes the windows that have ticks. Each micro-batch of closed windows
-is then completed: a small table holds the next window due per symbol, and the windows from
-there to the last closed one that the batch lacks are added as quiet ones. All of it is
-DataFrame work over one row per symbol and window.
+Spark's windowed state closes the windows that have ticks. Their rows go on to a state of their
+own: one value per symbol, the next window due, and one timer at its end. A row that comes later
+than due brings the quiet windows before it; a timer that fires brings those that the watermark
+has closed without any row. No tick reaches this state, and it stays at one entry per symbol.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, add_seconds, interval_seconds
-from tickwise.sources import store
-from tickwise.streaming.jobs import AVAILABLE_NOW
-
-NEXT_WINDOW_SCHEMA = "symbol string, next_start timestamp, step long"
-
-
-def _next_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Per step and symbol, the next window due after that step."""
-    return store.read_if_exists(spark, f"{output}/next_windows", spark.createDataFrame([], NEXT_WINDOW_SCHEMA).schema)
-
-
-def complete_windows(
-    spark: SparkSession,
-    closed: DataFrame,
-    step: int,
-    output: str,
-    quiet: dict[str, Column],
-    last_start: dt.datetime | None = None,
-    size: str = DEFAULT_SIZE,
-    slide: str = DEFAULT_SLIDE,
-) -> None:
-    """Append ``closed`` windows and the quiet ones up to ``last_start`` to ``output/rows``.
-
-    ``last_start`` is the latest start in ``closed`` unless given. ``quiet`` has a value for each
-    column that is not null in a quiet window. Steps are numbered in order; repeating one
-    replaces what it wrote, so a retried micro-batch changes nothing.
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tickwise.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, interval_seconds
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class QuietWindows(StatefulProcessor):
+    """Completes a symbol's closed windows (``symbol, start`` in epoch seconds, and measures)."""
+
+    def __init__(self, size: int, slide: int, quiet: dict[str, Any]):
+        self.size, self.slide, self.quiet = size, slide, quiet
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.due = handle.getValueState("due", "start long")
+
+    def _completed(self, symbol: str | None, first: int, last: int, rows: pd.DataFrame) -> pd.DataFrame:
+        """Rows of all windows from ``first`` to ``last``; those not in ``rows`` are quiet."""
+        grid = pd.DataFrame({"start": np.arange(first, last + 1, self.slide, dtype=np.int64)})
+        out = grid.merge(rows.drop(columns=["symbol", "closed_at"], errors="ignore"), "left", "start", indicator="_found")
+        for name, value in self.quiet.items():
+            if name not in out:
+                out[name] = value
+            elif value is not None:
+                out[name] = out[name].where(out["_found"] == "both", value).astype(type(value))
+        out.insert(0, "symbol", pd.Series([symbol] * len(out), dtype=object))
+        return out[["symbol", "start", *self.quiet]]
+
+    def _wait(self, due: int) -> None:
+        """Expect the window that starts at ``due``, with one timer at its end."""
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.due.update((due,))
+        self.handle.registerTimer((due + self.size) * 1000)
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        closed = pd.concat(list(rows))
+        first = self.due.get()[0] if self.due.exists() else int(closed["start"].min())
+        last = int(closed["start"].max())
+        self._wait(last + self.slide)
+        yield self._completed(key[0], first, last, closed)
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
+        due, passed = self.due.get()[0], timerValues.getCurrentWatermarkInMs() // 1000 - self.size
+        last = due + (passed - due) // self.slide * self.slide
+        if last >= due:
+            self._wait(last + self.slide)
+            yield self._completed(key[0], due, last, pd.DataFrame({"start": np.empty(0, np.int64)}))
+
+    def close(self) -> None:
+        pass
+
+
+def with_quiet_windows(
+    sums: DataFrame, measures: dict[str, Column], quiet: dict[str, Any], size: str = DEFAULT_SIZE, slide: str = DEFAULT_SLIDE
+) -> DataFrame:
+    """Closed windows of a windowed stream (``window``, ``symbol``) with those in which a symbol was quiet.
+
+    ``measures`` are the columns to return; ``quiet`` has the value of each in a quiet window.
+    Every window comes once, when the watermark passes its end. The query needs a RocksDB state
+    store (see :func:`rocksdb_state`).
     """
-    last_start = last_start or closed.agg(F.max("window_start")).first()[0]
-    if last_start is None:
-        return
-    earlier = _next_windows(spark, output).filter(F.col("step") < step)
-    latest = earlier.agg(F.max("step")).first()[0]
-    due = earlier.filter(F.col("step") == latest).select("symbol", "next_start") if latest is not None else earlier.select("symbol", "next_start")
-    first = closed.groupBy("symbol").agg(F.min("window_start").alias("next_start"))
-    # A symbol already known is due no later than any of its newly closed windows.
-    due = due.unionByName(first).groupBy("symbol").agg(F.min("next_start").alias("next_start"))
-    slide_s = interval_seconds(slide)
-    last = F.lit(last_start).cast("timestamp")
-    grid = due.filter(F.col("next_start") <= last).select(
-        F.col("symbol").alias("of"),
-        F.explode(F.sequence("next_start", last, F.make_dt_interval(secs=F.lit(slide_s)))).alias("start"),
+    rows = sums.select(
+        F.window_time("window").alias("closed_at"),
+        "symbol",
+        F.unix_seconds("window.start").alias("start"),
+        *[measure.alias(name) for name, measure in measures.items()],
     )
-    joined = grid.join(closed, F.col("symbol").eqNullSafe(F.col("of")) & (F.col("window_start") == F.col("start")), "left")
-    values = {
-        "window_start": F.col("start"),
-        "window_end": add_seconds(F.col("start"), interval_seconds(size)),
-        "symbol": F.col("of"),
-        **{name: F.coalesce(name, value) for name, value in quiet.items()},
-    }
-    rows = joined.select(*[values.get(c, F.col(c)).alias(c) for c in closed.columns], F.lit(step).cast("long").alias("step"))
-    store.overwrite_partitions(rows, f"{output}/rows", ("step",))
-    after = due.select(
-        "symbol", F.greatest("next_start", add_seconds(last, slide_s)).alias("next_start"), F.lit(step).cast("long").alias("step")
+    size_s, slide_s = interval_seconds(size), interval_seconds(slide)
+    schema = ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in ("symbol", "start", *measures))
+    processor = QuietWindows(size_s, slide_s, {name: quiet.get(name) for name in measures})
+    completed = rows.groupBy("symbol").transformWithStateInPandas(processor, schema, "Append", "EventTime")
+    return completed.select(
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size_s).alias("window_end"),
+        "symbol",
+        *measures,
     )
-    store.overwrite_partitions(after, f"{output}/next_windows", ("step",))
-
 
-def idle_job(rows: DataFrame, output: str, quiet: dict[str, Column], trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep ``output/rows`` complete while closed windows (``rows``) stream in."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            complete_windows(batch.sparkSession, batch, 2 * batch_id, output, quiet)
-        finally:
-            batch.unpersist()
+class rocksdb_state:
+    """Queries started inside keep their state in RocksDB, which state with timers needs."""
 
-    return (
-        rows.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{output}/_checkpoints/idle")
-        .trigger(**trigger)
-        .start()
-    )
+    def __init__(self, spark):
+        self.conf = spark.conf
 
+    def __enter__(self) -> None:
+        self.before = self.conf.get(STATE_STORE_KEY)
+        self.conf.set(STATE_STORE_KEY, ROCKSDB)
 
-def complete_to_watermark(query: StreamingQuery, rows: DataFrame, output: str, quiet: dict[str, Column]) -> None:
-    """After an idle job has stopped, add the quiet windows that its watermark has passed.
-
-    A batch only tells that time went on when some window with ticks closes. At the end of a
-    replay the watermark may have closed later windows in which nobody traded.
-    """
-    progress = query.lastProgress
-    watermark = progress and (progress["eventTime"] or {}).get("watermark")
-    if not watermark or watermark.startswith("1970"):
-        return
-    passed = int(dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).timestamp()) - interval_seconds(DEFAULT_SIZE)
-    last = dt.datetime.fromtimestamp(passed - passed % interval_seconds(DEFAULT_SLIDE), dt.timezone.utc)
-    spark = rows.sparkSession
-    latest = _next_windows(spark, output).agg(F.max("step")).first()[0]
-    if latest is not None:
-        # Batches have even steps: this one comes after the last of them, and replaces itself if repeated.
-        complete_windows(spark, spark.createDataFrame([], rows.schema), latest | 1, output, quiet, last)
-
-
-def read_rows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """All rows so far, with the columns of ``schema``; none before the first window has closed."""
-    return store.read_if_exists(spark, f"{output}/rows", schema).select(schema.fieldNames())
+    def __exit__(self, *error) -> None:
+        self.conf.set(STATE_STORE_KEY, self.before)

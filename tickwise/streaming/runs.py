@@ -9,6 +9,7 @@ shared checkpoint folder unless ``output`` is given. In production the same jobs
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import uuid
 from collections import defaultdict
@@ -19,12 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from tickwise.functions.exact import exact_mean
 from tickwise.operators.decoding import DECODED_TICK_COLUMNS
 from tickwise.operators.windows import DEFAULT_SLIDE, flatten_window, interval_seconds
 from tickwise.plans import history, windows
 from tickwise.plans.reference_sql import with_ticks
 from tickwise.schemas import LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
 from tickwise.session import run_folder
+from tickwise.sources import replay
+from tickwise.sources.tables import read_messages
 from tickwise.sources.topic import file_line_stream, message_stream
 from tickwise.streaming import idle, jobs, tables
 from tickwise.streaming.jobs import AVAILABLE_NOW
@@ -246,28 +250,62 @@ def stream_dedupe_ticks(spark: SparkSession, folder: str, output: str | None = N
     return tables.read_first_copies(spark, table).select(*MESSAGE_KEY, *TICK_COLUMNS)
 
 
-def _idle_job(spark: SparkSession, folder: str, analysis: str, output: str, quiet: dict[str, Column]) -> DataFrame:
-    started = []
-
+def _idle_job(spark: SparkSession, folder: str, output: str, measures: dict[str, Column], quiet: dict[str, float]) -> DataFrame:
     def completed(ticks: DataFrame) -> list[StreamingQuery]:
-        rows = jobs.ANALYSES[analysis](jobs.window_sums(ticks))
-        started.append((idle.idle_job(rows, output, quiet, CONTINUOUS), rows))
-        return [started[0][0]]
+        rows = idle.with_quiet_windows(jobs.window_sums(ticks), measures, quiet)
+        with idle.rocksdb_state(spark):
+            return [jobs.append_rows(rows, "with_idle", output, CONTINUOUS)]
 
     analyzer(spark, folder, output, completed)
-    idle.complete_to_watermark(*started[0], output, quiet)
-    return idle.read_rows(spark, output, started[0][1].schema)
+    return spark.read.parquet(f"{output}/with_idle")
 
 
 def stream_idle_symbols(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streaming moving average with quiet windows reported as ``n = 0`` rows."""
-    return _idle_job(spark, folder, "moving_average", output or run_folder(spark, "stream_idle_symbols"), {"n": F.lit(0)})
+    measures = {"avg_close": exact_mean(F.col("sum_close"), F.col("n")), "n": F.col("n")}
+    return _idle_job(spark, folder, output or run_folder(spark, "stream_idle_symbols"), measures, {"n": 0})
 
 
 def stream_window_reduce_with_idle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streaming volume, high and low bars, with zero-volume rows for quiet windows."""
     output = output or run_folder(spark, "stream_window_reduce_with_idle")
-    return _idle_job(spark, folder, "window_reduce", output, {"n": F.lit(0), "total_volume": F.lit(0.0)})
+    measures = {name: F.col(name) for name in ("total_volume", "max_high", "min_low", "n")}
+    return _idle_job(spark, folder, output, measures, {"n": 0, "total_volume": 0.0})
+
+
+#: When the replayed part of the topic begins, and the most messages that one batch takes.
+REPLAY_FROM, REPLAY_BATCH = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc), 50_000
+
+
+def replay_query(
+    spark: SparkSession, folder: str, output: str, start: replay.Offsets | dt.datetime = REPLAY_FROM, most: int = REPLAY_BATCH
+) -> StreamingQuery:
+    """Start a replay of the stored topic from ``start`` into ``output``, or go on with the one there.
+
+    ``start`` has the first offset of each topic partition, or is the arrival time to start at.
+    The query runs until it is stopped; ticks and rejected messages carry their ``batch``.
+    """
+    messages = read_messages(spark, folder)
+    if isinstance(start, dt.datetime):
+        first = replay.offsets_at(messages, start)
+    else:  # earlier offsets are no longer stored
+        first = {key: max(start[key], at) for key, at in replay.first_offsets(messages).items() if key in start}
+    checkpoint = f"{output}/_checkpoints/replay"
+    ranges = replay.offset_range_stream(spark, first, replay.end_offsets(messages), most, checkpoint)
+    return jobs.replay_ticks(ranges, messages, output, checkpoint, CONTINUOUS)
+
+
+def topic_replay_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start: replay.Offsets | dt.datetime = REPLAY_FROM,
+    most: int = REPLAY_BATCH,
+) -> DataFrame:
+    """Decode the topic again from a chosen offset in each partition, in batches of limited size."""
+    output = output or run_folder(spark, "topic_replay_job")
+    process_and_stop([replay_query(spark, folder, output, start, most)])
+    return jobs.replayed_ticks(spark, output)
 
 
 def moving_average_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
