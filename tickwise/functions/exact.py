@@ -65,6 +65,14 @@ def exact_mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, as_double(total) / n)
 
 
+def mean_order(total: Column, n: Column) -> Column:
+    """A total divided by a count as a decimal: equal means are equal, which doubles do not promise."""
+    count = n.cast("decimal(10,0)")
+    near = (total["whole"].try_cast("decimal(28,10)") / count).cast("decimal(38,20)")
+    large = (total["whole"] / count).cast("decimal(38,20)")
+    return F.coalesce(near, large) + F.coalesce((total["fine"] / count).cast("decimal(38,20)"), F.lit(0).cast("decimal(38,20)"))
+
+
 def compare_means(a: Column, n_a: Column, b: Column, n_b: Column) -> Column:
     """-1, 0 or 1 as the mean ``a / n_a`` is less than, equal to or greater than ``b / n_b``.
 

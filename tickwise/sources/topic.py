@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwise.schemas import MESSAGE_SCHEMA
 
@@ -74,7 +75,14 @@ def message_stream(
     as it grows; otherwise the files of ``folder`` whose names match ``<table>.parquet``
     (a glob) are read. Each file is picked up once, and the checkpoint remembers which.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    return table_stream(spark, folder, table, MESSAGE_SCHEMA, max_files_per_trigger)
+
+
+def table_stream(
+    spark: SparkSession, folder: str, table: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Any stored table as a stream of its Parquet files; see :func:`message_stream`."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     table_folder = f"{folder.rstrip('/')}/{table}.parquet"

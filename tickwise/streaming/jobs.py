@@ -99,6 +99,11 @@ def ingest_ticks(
     )
     if observe_as:
         staged = staged.observe(observe_as, F.count(F.col("n")).alias("ticks"))
+    return append_partitioned(staged, output, trigger)
+
+
+def append_partitioned(staged: DataFrame, output: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Append rows tagged with their ``table`` to the parts of ``output/tables``."""
     return _sink(staged, f"{output}/tables", f"{output}/_checkpoints/ingest", trigger, partition_by=("table",))
 
 

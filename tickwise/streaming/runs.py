@@ -25,12 +25,13 @@ from tickwise.operators.decoding import DECODED_TICK_COLUMNS
 from tickwise.operators.windows import DEFAULT_SLIDE, flatten_window, interval_seconds
 from tickwise.plans import history, windows
 from tickwise.plans.reference_sql import with_ticks
-from tickwise.schemas import LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
+from tickwise.schemas import FILE_LINE_SCHEMA, LINE_KEY, MESSAGE_KEY, TICK_COLUMNS
 from tickwise.session import run_folder
 from tickwise.sources import replay
 from tickwise.sources.tables import read_messages
-from tickwise.sources.topic import file_line_stream, message_stream
-from tickwise.streaming import idle, jobs, tables
+from tickwise.sources.topic import file_line_stream, message_stream, table_stream
+from tickwise.streaming import idle, jobs, matching, tables
+from tickwise.streaming.inspection import unfinished_windows
 from tickwise.streaming.jobs import AVAILABLE_NOW
 
 #: Trigger of queries that run until they are stopped.
@@ -308,6 +309,35 @@ def topic_replay_job(
     return jobs.replayed_ticks(spark, output)
 
 
+#: When the stopped job read its last message.
+STOPPED_AT = dt.datetime(2026, 3, 4, 14, 30, tzinfo=dt.timezone.utc)
+
+
+def unfinished_windows_of_stopped_job(
+    spark: SparkSession, folder: str, output: str | None = None, stop: dt.datetime = STOPPED_AT
+) -> DataFrame:
+    """Run the moving-average job on what arrived before ``stop``, and list the windows it still holds."""
+    output = output or run_folder(spark, "unfinished_windows_of_stopped_job")
+    arrived = message_stream(spark, folder).filter(F.col("timestamp") < F.lit(stop))
+    await_all([jobs.window_job(jobs.accepted_ticks(arrived), "moving_average", output)])
+    return unfinished_windows(spark, f"{output}/_checkpoints/moving_average")
+
+
+def live_feed_match_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Match each tick of the file feed with the topic; both are decoded first, with their quarantines."""
+    output = output or run_folder(spark, "live_feed_match_job")
+    lines = table_stream(spark, folder, "tick_file_lines", FILE_LINE_SCHEMA)
+    await_all(
+        [
+            jobs.ingest_ticks(message_stream(spark, folder), f"{output}/topic"),
+            matching.ingest_stored_lines(lines, f"{output}/files"),
+        ]
+    )
+    ticks = matching.ingested_file_ticks(spark, f"{output}/files"), jobs.ingested_ticks(spark, f"{output}/topic")
+    await_all([matching.match_job(*ticks, output)])
+    return spark.read.parquet(f"{output}/matches")
+
+
 def moving_average_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream moving averages into a table updated in place by (window_start, symbol)."""
     output = output or run_folder(spark, "moving_average_table_upsert")
@@ -391,3 +421,19 @@ ARRIVAL_TIME_ANALYZER_JOB_SQL = with_ticks(
         CAST(sum(CAST("close" AS DECIMAL(27,10))) - sum(CAST("open" AS DECIMAL(27,10))) AS DOUBLE) AS profit, count(*) AS n
       FROM {windows.sliding_windows('shifted')} GROUP BY window_start, window_end, symbol)""",
 )
+UNFINISHED_WINDOWS_SQL = with_ticks(
+    f"""SELECT window_start, window_end, symbol, CAST(sum(CAST("close" AS DECIMAL(27,10))) AS DOUBLE) AS sum_close, count(*) AS n
+    FROM {windows.sliding_windows('arrived')} GROUP BY window_start, window_end, symbol
+    HAVING window_end > (SELECT max(ts) FROM arrived) - INTERVAL 1 MINUTE""",
+    """arrived AS (SELECT * FROM ticks WHERE "timestamp" < TIMESTAMP '2026-03-04 14:30:00')""",
+)
+LIVE_FEED_MATCH_JOB_SQL = with_ticks(
+    """SELECT f.path, f.line_no, f.symbol, f.ts, f."close",
+      CASE WHEN count(t.ts) = 0 THEN 'missing' WHEN count(*) FILTER (WHERE t."open" = f."open" AND t.high = f.high
+        AND t.low = f.low AND t."close" = f."close" AND t.volume = f.volume) > 0 THEN 'confirmed' ELSE 'conflicting' END AS status,
+      count(t.ts) AS topic_ticks
+    FROM file_ticks f LEFT JOIN ticks t ON t.symbol IS NOT DISTINCT FROM f.symbol AND t.ts = f.ts
+    WHERE f.ts <= date_trunc('milliseconds', least((SELECT max(ts) FROM ticks), (SELECT max(ts) FROM file_ticks)) - INTERVAL 1 MINUTE)
+    GROUP BY f.path, f.line_no, f.symbol, f.ts, f."close", f."open", f.high, f.low, f.volume""",
+    history.FILE_DECODED_CTES,
+)
