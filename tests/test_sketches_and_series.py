@@ -117,7 +117,7 @@ def test_ema_stitches_many_small_blocks(spark, odd, ticks_frame):
     from tickwise.operators import series as series_operators
 
     ticks = topic_ticks(spark, odd)
-    result = series_operators.exponential_moving_average(ticks, chunk_seconds=3600, block_size=3).toPandas()
+    result = series_operators.exponential_moving_average(ticks, slice_ticks=5, block_size=3).toPandas()
     a = 2 / 21
     expected = {}
     for _, group in ticks_frame.sort_values(["ts", "partition", "offset"], kind="stable").groupby("key", sort=False):
