@@ -58,3 +58,20 @@ def test_whole_run(spark, scratch):
     whole = {(row["doc_id"], row["text"]) for row in mixed.filter("epoch = 0").collect()}
     assert len([1 for _, text in whole if STORY.startswith(text)]) == 1
     assert not any(text.startswith((JUNK, QUESTION[:40])) for _, text in whole)
+
+
+def test_an_input_column_named_like_the_row_numbers(spark, scratch):
+    """Its repeated values must not make a clean document go with a bad one."""
+    spark.createDataFrame([("q", QUESTION)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, STORY, 7), (2, JUNK, 7), (3, "12 34", 7), (4, OTHER, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, corpus_row long").selectExpr("*", "'en' as lang", "'a' as source")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    mixed = corpus_pipeline.run(spark, scratch)
+    assert mixed.columns == [*docs.columns, "epoch", "taken"]
+    assert {tuple(row) for row in mixed.select("doc_id", "corpus_row").collect()} == {(1, 7), (4, None)}
+
+
+def test_an_empty_corpus(spark, scratch):
+    spark.createDataFrame([("q", QUESTION)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    odd_rows.documents(spark).limit(0).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

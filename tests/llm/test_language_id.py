@@ -55,3 +55,17 @@ def test_odd_rows(spark):
     assert learn(docs.limit(0)) is None
     assert {row["lang_pred"] for row in identify(docs, None).collect()} == {"und"}
     assert identify(docs.limit(0), learn(docs)).count() == 0
+
+
+def test_scripts_with_thousands_of_letters(spark):
+    """Made-up languages whose words are one or two of 3,000 letters, most of them shared by both."""
+    draw, rows = random.Random(9), []
+    words = {lang: ["".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(draw.randint(1, 2))) for _ in range(700)] for lang in ("za", "zb")}
+    for i in range(240):
+        lang = ("za", "zb")[i % 2]
+        rows.append((i, "".join(draw.choices(words[lang], k=120)), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify(docs.filter("doc_id % 3 = 1"), learn(docs.filter("doc_id % 3 != 1")))
+    truth = {i: lang for i, _, lang in rows}
+    got = [truth[row["doc_id"]] == row["lang_pred"] for row in found.collect()]
+    assert sum(got) >= 0.95 * len(got)

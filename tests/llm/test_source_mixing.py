@@ -47,6 +47,14 @@ def test_taken_words_meet_the_targets(spark):
     assert sorted(map(str, mixed.values.tolist())) == sorted(map(str, again.values.tolist()))
 
 
+def test_a_few_more_documents_leave_the_order_as_it_was(spark):
+    """8,190 documents and twelve more: few of the old ones change their share."""
+    rows = [(i, "w " * (1 + i % 37), "xyz"[min(i % 7, 2)]) for i in range(8_202)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    few, more = ({row["doc_id"]: row["taken"] for row in mix_sources(spark, d).collect()} for d in (docs.filter("doc_id < 8190"), docs))
+    assert sum(more[doc_id] != taken for doc_id, taken in few.items()) < 60
+
+
 def test_odd_rows(spark):
     docs = odd_rows.documents(spark)
     mixed = mix_sources(spark, docs)

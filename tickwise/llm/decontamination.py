@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ WINDOW_WORDS = 13
 #: Words after which a shard is closed; a document is never split.
 SHARD_WORDS = 1 << 19
 #: Characters of benchmark text searched in one pass over the index.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 22
 
 #: Byte table that lower-cases A-Z and blanks whatever is no digit, letter or part of a character beyond ASCII.
 NORMAL = bytes(
@@ -139,15 +139,16 @@ def _shard_hits(shard: dict, phrases: Phrases) -> Iterator[dict]:
 
 def search_index(index: DataFrame, phrases: Phrases) -> DataFrame:
     """Documents of the index in which any of the phrases occurs."""
-    shared = index.sparkSession.sparkContext.broadcast(phrases)
+    shared = index.sparkSession.sparkContext.broadcast(cloudpickle.dumps(phrases))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     schema = pa.schema([("shard", pa.string()), ("place", pa.int32()), ("spans", spans), ("items", pa.list_(pa.string()))])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = cloudpickle.loads(shared.value)
         for batch in batches:
             for i in range(batch.num_rows):
                 (shard,) = batch.slice(i, 1).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(_shard_hits(shard, shared.value)), schema)
+                yield pa.RecordBatch.from_pylist(list(_shard_hits(shard, wanted)), schema)
 
     columns = ("shard", "starts", "vocabulary", "counts", "levels", "sampled", "positions")
     return index.select(*columns).mapInArrow(searched, HIT_SCHEMA)

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ from tickwise.sources.store import written
 #: Bound of the training text: so many passages per language, each of at most so many characters.
 PASSAGES = 64
 PASSAGE_CHARS = 512
-#: Letters told apart; rarer ones count as one and the same.
-ALPHABET = 60
+#: Letters with a code of their own. Rarer letters of the samples share ``RARE_CODES`` more, so that
+#: scripts of thousands of letters still differ; letters that no sample has are one and the same.
+ALPHABET, RARE_CODES = 60, 60
 #: Texts are parsed in stretches of this many characters, all stretches of a batch side by side.
 STRETCH = 256
 #: Characters parsed at a time, which bounds the memory for very long texts.
@@ -133,12 +135,14 @@ class LanguageModel:
 def fit(passages: dict[str, str]) -> LanguageModel:
     """Build the model from sample text per language."""
     letters = Counter(c for text in passages.values() for c in text.lower() if c.isalpha())
-    numbers = {c: i + 2 for i, (c, _) in enumerate(sorted(letters.most_common(ALPHABET)))}
+    ranked = [c for c, _ in letters.most_common()]
+    numbers = {c: i + 2 for i, c in enumerate(sorted(ranked[:ALPHABET]))}
+    numbers |= {c: ALPHABET + 2 + i % RARE_CODES for i, c in enumerate(sorted(ranked[ALPHABET:]))}
     codes = np.zeros(sys.maxunicode + 1, np.uint8)
     for point in range(sys.maxunicode + 1):
         if (c := chr(point)).isalpha():
             codes[point] = numbers.get(c.lower(), OTHER)
-    pad = len(numbers) + 2
+    pad = max(numbers.values(), default=OTHER) + 1
     model = LanguageModel(sorted(passages), codes, np.empty((0, pad + 1), np.int32), np.empty(0, np.int64), np.empty(0))
     tables, roots, bits = [], [], []
     for language in model.languages:
@@ -190,22 +194,23 @@ def identify(
     languages need equally many phrases and nears 1 the further they are apart. The whole
     text is parsed. Rows stay apart whatever their ids; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return itertools.chain.from_iterable(map(of_batch, batches))
+        known = cloudpickle.loads(shared.value)
+        return itertools.chain.from_iterable(of_batch(batch, known) for batch in batches)
 
-    def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def of_batch(batch: pa.RecordBatch, known: LanguageModel | None) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(sizes // BLOCK_CHARS)) + 1
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
                 part = batch.slice(start, end - start)
                 texts = [text or "" for text in part.column(1).to_pylist()]
-                if shared.value is None:
+                if known is None:
                     names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
                 else:
-                    names, scores = shared.value.predict(texts)
+                    names, scores = known.predict(texts)
                 columns = [part.column(0), pa.array(names, pa.string()), pa.array(scores)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score"])
 

@@ -77,9 +77,9 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         "epochs", F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     ).withColumn("rest", budget - F.col("epochs") * F.col("source_size"))
 
-    n_ranges = max(1, sizes.count() // RANGE_ROWS)
-    ranged = sizes.withColumn("range", F.pmod(F.shiftright("key", 20), F.lit(n_ranges)))
-    # The range number is part of the order: ranges first, keys within them.
+    # Ranges share their keys' leading bits: more of them do not change the order of the keys.
+    bits = max(1, (sizes.count() // RANGE_ROWS).bit_length())
+    ranged = sizes.withColumn("range", F.shiftright("key", 64 - bits))
     per_range = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     before = Window.partitionBy("source").orderBy("range")
     ends = per_range.withColumn("through", F.sum("range_size").over(before)).join(
@@ -104,7 +104,6 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     unit_start = F.col("unit_end") - F.col("unit_size")
     cut = units.filter((F.col("rest_in_range") > unit_start) & (F.col("rest_in_range") <= F.col("unit_end"))).select(
         F.col("source").alias("cut_source"),
-        "cut_range",
         F.col("key").alias("cut_key"),
         F.ceil((F.col("rest_in_range") - unit_start) / F.col("copies")).alias("cut_words"),
     )
@@ -113,8 +112,6 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         "source_size",
         "target",
         "epochs",
-        F.lit(n_ranges).alias("n_ranges"),
-        "cut_range",
         "cut_key",
         "cut_words",
     )
@@ -132,11 +129,9 @@ def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str
 
 def _last_epoch_words() -> Column:
     """Words of a document that its source's last, partial epoch takes."""
-    here = F.pmod(F.shiftright("key", 20), F.col("n_ranges"))
-    ahead = (here < F.col("cut_range")) | ((here == F.col("cut_range")) & (F.col("key") < F.col("cut_key")))
     return (
         F.when(F.col("cut_key").isNull(), 0)
-        .when(ahead, F.col("size"))
+        .when(F.col("key") < F.col("cut_key"), F.col("size"))
         .when(F.col("key") == F.col("cut_key"), F.least("size", "cut_words"))
         .otherwise(0)
         .cast("long")
