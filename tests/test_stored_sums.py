@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_golden import message
-from tickwise.operators import aggregates
+from tickwise.operators import aggregates, best_in_range
 from tickwise.operators.windows import with_windows
 from tickwise.plans import stored_sums, windows
 from tickwise.schemas import FILE_LINE_SCHEMA, MESSAGE_SCHEMA
@@ -40,6 +40,14 @@ def test_ten_minute_ranges_equal_the_window_winners(spark, small):
     assert answered.exceptAll(winners).count() == 0
 
 
+def test_only_possible_winners_are_added_up_exactly(spark):
+    """Made-up sums: two symbols tie but for rounding, one is far behind, one trades elsewhere."""
+    rows = [("A", 0, 0.1, 1), ("A", 1, 0.2, 1), ("B", 0, 0.3, 2), (None, 1, 0.15, 1), ("C", 0, -5.0, 1), ("D", 7, 9.0, 1), ("C", 9, -1.0, 1)]
+    panes = spark.createDataFrame(rows, "symbol string, pane long, profit double, n long")
+    found = best_in_range.possible_winners(panes, [(0, 2), (1, 2), (7, 9), (8, 10), (2, 7)]).collect()
+    assert sorted(map(tuple, found), key=str) == [(0, "A"), (0, "B"), (0, None), (1, "A"), (2, "D"), (3, "C")]
+
+
 @pytest.mark.parametrize("levels", [0, 2, 5])
 def test_ranges_split_into_few_spans_without_overlap(spark, levels):
     bounds = spark.range(41).crossJoin(spark.range(41).withColumnRenamed("id", "until")).filter("id < until")
