@@ -147,6 +147,13 @@ def test_sum_and_counts_partial_aggregate_before_shuffle(spark, odd):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
+def test_panes_fan_out_to_windows_after_the_shuffle(spark, odd):
+    """What is shuffled is one row per pane, not one per window that holds it."""
+    panes = aggregates.pane_sums(decode_ticks(read_messages(spark, odd))).localCheckpoint()
+    plan = _plan(aggregates.windows_from_panes(panes, [10, 30, 60]))
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
