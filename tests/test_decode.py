@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import time
 
 import duckdb
 import numpy as np
@@ -170,3 +171,18 @@ def test_archive_load_quarantines_the_rest(spark, odd, scratch):
     quarantine = read_split(spark, f"{scratch}/archive", "quarantine")
     assert ticks.count() + quarantine.count() == read_archive(spark, odd).count()
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"bad_time", "no_price"}
+
+
+def test_numbers_without_exponent_take_no_detour(spark):
+    """Ordinary prices must not cost more than those written with an exponent."""
+    from tickwise.functions.text import plain_number
+
+    def seconds(value) -> float:
+        times = []
+        for _ in range(3):
+            started = time.perf_counter()
+            spark.range(0, 400_000, 1, 4).select(F.sum(F.length(plain_number(value)))).collect()
+            times.append(time.perf_counter() - started)
+        return min(times)
+
+    assert seconds(F.col("id") / 100 + 1) < seconds((F.col("id") + 1) * 1e9)

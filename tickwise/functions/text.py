@@ -20,7 +20,8 @@ def plain_number(value: Column) -> Column:
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), "0")
     large = F.concat(F.left(padded, exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
-    return F.when(exponent.isNull(), text).otherwise(F.concat(sign, F.when(exponent < 0, small).otherwise(large)))
+    # Most numbers have no exponent; looking for one in them costs more than all the rest.
+    return F.when(text.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def _quoted_or_null(text: Column) -> Column:
