@@ -66,6 +66,23 @@ def test_no_partition_reaches_the_start(spark, small, scratch):
     assert runs.topic_replay_job(spark, small, scratch, late).count() == 0
 
 
+def test_a_batch_reads_only_the_blocks_it_needs(spark, medium):
+    messages = read_messages(spark, medium)
+    start = replay.first_offsets(messages)
+    blocks = replay.in_blocks(messages, start, 1_000)
+    key, at = min(start.items())
+    topic, partition = key.rsplit("/", 1)
+    got = replay.in_ranges(blocks, [(topic, int(partition), at + 10, at + 300)], 7)
+    want = messages.filter(F.col("topic") == topic).filter(F.col("partition") == int(partition)).filter(F.col("offset").between(at + 10, at + 299))
+    columns = ["topic", "partition", "offset", "value"]
+    assert got.count() == want.count() > 0
+    assert got.select(columns).exceptAll(want.select(columns)).count() == 0
+    assert [row.batch for row in got.select("batch").distinct().collect()] == [7]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "block" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert blocks.messages.select("block").distinct().count() > 2
+
+
 @pytest.mark.parametrize("most", [1, 2, 7, 1000])
 def test_batches_span_no_more_than_asked(most):
     at, end = {"t/0": 0, "t/1": 40, "a/b/2": 3}, {"t/0": 100, "t/1": 41, "a/b/2": 3, "t/9": 50}
