@@ -100,3 +100,13 @@ def test_feeds_match_once_across_a_restart(spark, scratch):
         found = runs.live_feed_match_job(spark, f"{scratch}/feed", f"{scratch}/out").collect()
         assert len(found) == len(want)
         assert {(r["line_no"], r["status"], r["topic_ticks"]) for r in found} == want
+
+
+def test_sketches_are_shuffled_once_and_not_per_window(spark, small):
+    from tickwise.plans import stored_sums
+    from tickwise.plans.windows import topic_ticks
+    from tickwise.sources import store
+
+    sketches = store.written(stored_sums.close_sketches(topic_ticks(spark, small)), "close-sketches")
+    plan = stored_sums.quantiles_of_windows(sketches, 60, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
