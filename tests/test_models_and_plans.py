@@ -51,6 +51,12 @@ def test_clusters_recover_planted_groups(spark, tmp_path):
     assert kinds["nunique"].tolist() == [1, 1] and kinds["first"].nunique() == 2 and kinds["size"].tolist() == [6, 6]
 
 
+def test_clusters_decode_the_topic_once(spark, medium):
+    """Clustering passes over its input many times; it reads stored profiles, not the topic."""
+    files = models.symbol_clusters(spark, medium).inputFiles()
+    assert files and not any("tick_messages" in file for file in files)
+
+
 def test_anomalies_are_rare_and_finite(spark, medium):
     scored = models.tick_anomaly_model(spark, medium).toPandas()
     assert np.isfinite(scored["score"]).all()
