@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import aggregates, ranking
 from tickwise.operators.decoding import decode_ticks
-from tickwise.plans import models, windows
+from tickwise.plans import models, trading, windows
 from tickwise.schemas import MESSAGE_SCHEMA
 from tickwise.sources.tables import read_messages
 
@@ -160,6 +160,11 @@ def test_panes_fan_out_to_windows_after_the_shuffle(spark, odd):
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
+def test_crossover_shuffles_panes_and_not_the_windows_that_hold_them(spark, odd):
+    plan = _plan(trading.crossover_backtest(spark, odd))
+    assert plan.count("Exchange") == 2 and plan.index("Generate explode") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [

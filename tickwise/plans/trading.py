@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.exact import compare_means, exact_sum, exact_total
 from tickwise.operators.decoding import decode_file_lines
-from tickwise.operators.windows import add_seconds, floor_time
+from tickwise.operators.windows import floor_time
 from tickwise.plans.reference_sql import sliding_windows, with_ticks
 from tickwise.plans.history import FILE_DECODED_CTES
 from tickwise.plans.windows import DAILY_OHLCV_BARS_SQL, daily_ohlcv_bars, topic_ticks
@@ -50,19 +50,23 @@ def crossover_backtest(spark: SparkSession, folder: str, short_panes: int = 2, l
     panes = topic_ticks(spark, folder).groupBy("symbol", floor_time(F.col("ts"), PANE_SECONDS).alias("pane")).agg(
         exact_sum("close").alias("total"), F.count(F.lit(1)).alias("n"), latest.alias("latest")
     )
-    spread = panes.select("*", F.explode(F.sequence(F.lit(1), F.lit(long_panes))).alias("k"))
-    recent = F.col("k") <= short_panes
-    spread = spread.withColumn("recent", F.when(recent, F.col("total")))
-    ends = (
-        spread.groupBy("symbol", add_seconds(F.col("pane"), F.col("k") * PANE_SECONDS).alias("end"))
-        .agg(
-            exact_total("recent").alias("short_sum"),
-            F.sum(F.when(recent, F.col("n"))).alias("short_n"),
-            exact_total("total").alias("long_sum"),
-            F.sum("n").alias("long_n"),
-            F.max(F.when(recent, F.col("latest"))).alias("latest"),
-        )
-        .filter(F.col("short_n") > 0)
+    # An average ends with every pane, and with the quiet ones after it that the short average reaches.
+    pause = F.unix_seconds(F.lead("pane").over(Window.partitionBy("symbol").orderBy("pane"))) - F.unix_seconds("pane")
+    reach = F.least(F.lit(short_panes), (pause / PANE_SECONDS).cast("int"))
+    spread = panes.withColumn("reach", reach).select("*", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("k"))
+    own = lambda name: F.when(F.col("k") == 1, F.col(name)).alias(name)
+    at = (F.unix_seconds("pane") + F.col("k") * PANE_SECONDS).alias("at")
+    spread = spread.select("symbol", at, own("total"), own("n"), own("latest"))
+    last = lambda count: Window.partitionBy("symbol").orderBy("at").rangeBetween((1 - count) * PANE_SECONDS, 0)
+    short, long = last(short_panes), last(long_panes)
+    ends = spread.select(
+        "symbol",
+        F.timestamp_seconds("at").alias("end"),
+        exact_total("total", short).alias("short_sum"),
+        F.sum("n").over(short).alias("short_n"),
+        exact_total("total", long).alias("long_sum"),
+        F.sum("n").over(long).alias("long_n"),
+        F.max("latest").over(short).alias("latest"),
     )
     side = compare_means(F.col("short_sum"), F.col("short_n"), F.col("long_sum"), F.col("long_n"))
     in_time = Window.partitionBy("symbol").orderBy("end")
