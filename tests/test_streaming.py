@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tests.test_golden import TICKS, message
 from tickwise.plans import history, windows
 from tickwise.schemas import MESSAGE_SCHEMA
 from tickwise.sources.topic import message_stream
-from tickwise.streaming import jobs, runs, tables
+from tickwise.streaming import idle, jobs, runs, tables
 from tickwise.streaming.runs import await_all
 
 
@@ -145,6 +146,37 @@ def test_idle_state_stays_at_one_entry_per_symbol(spark, scratch):
     assert counts == {"BUSY": 60, **{f"Q{i}": 60 - 12 * i for i in range(5)}}
 
 
+class OneSymbol:
+    """State of one symbol: a value and a set of timers that cannot be listed."""
+
+    def __init__(self):
+        self.value, self.timers = None, set()
+        self.registerTimer, self.deleteTimer = self.timers.add, self.timers.remove
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_next_timer_replaces_the_last_one_unlisted():
+    state, processor = OneSymbol(), idle.QuietWindows(600, 300, {"n": 0})
+    processor.init(state)
+    counts = []
+    for start in (0, 1200):
+        closed = pd.DataFrame({"start": [start], "n": [5]})
+        counts += [out["n"].tolist() for out in processor.handleInputRows(("AAA",), iter([closed]), None)]
+        assert state.timers == {(start + 300 + 600) * 1000}
+    assert counts == [[5], [0, 0, 0, 5]]
+
+
 def test_first_copies_across_batches(spark, scratch):
     source, output = f"{scratch}/dupes", f"{scratch}/firsts"
     first = [message(i, TICKS[0]) for i in range(3)] + [message(3, TICKS[1])]
