@@ -11,6 +11,16 @@ import pytest
 
 from tickwise.plans import quality, series, sketches
 from tickwise.plans.windows import topic_ticks
+from tickwise.streaming import tables
+
+
+def test_backfill_decodes_the_history_once(spark, odd, scratch, monkeypatch):
+    """The merge reads its rows several times, so they come from a stored table."""
+    merged, upsert = [], tables.upsert_moving_averages
+    monkeypatch.setattr(tables, "upsert_moving_averages", lambda spark, rows, table: (merged.append(rows), upsert(spark, rows, table)))
+    series.backfill_moving_average(spark, odd, scratch)
+    files = merged[-1].inputFiles()
+    assert files and not any("tick_messages" in file for file in files)
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,7 @@ from tickwise.plans.reference_sql import sliding_windows, with_ticks
 from tickwise.plans.windows import topic_ticks
 from tickwise.schemas import TICK_COLUMNS
 from tickwise.session import run_folder
+from tickwise.sources.store import written
 from tickwise.streaming import tables
 from tickwise.streaming.runs import moving_average_table_upsert
 
@@ -56,7 +57,9 @@ def backfill_moving_average(spark: SparkSession, folder: str, output: str | None
     output = output or run_folder(spark, "backfill_moving_average")
     moving_average_table_upsert(spark, folder, output)
     table = f"{output}/moving_average_table"
-    tables.upsert_moving_averages(spark, history_moving_average(spark, folder), table)
+    # The merge reads its rows several times.
+    averages = written(history_moving_average(spark, folder), "history-averages")
+    tables.upsert_moving_averages(spark, averages, table)
     return tables.read_moving_averages(spark, table)
 
 
