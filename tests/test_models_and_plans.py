@@ -160,6 +160,21 @@ def test_panes_fan_out_to_windows_after_the_shuffle(spark, odd):
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
 
 
+def test_windows_are_differences_of_running_sums(spark, odd):
+    """No pane is copied to every window that holds it, to be added up there."""
+    panes = aggregates.pane_sums(decode_ticks(read_messages(spark, odd))).localCheckpoint()
+    assert "HashAggregate" not in _plan(aggregates.windows_from_panes(panes, [10, 30, 60]))
+
+
+def test_repeated_panes_count_as_often_as_they_are_stored(spark, odd):
+    panes = aggregates.pane_sums(decode_ticks(read_messages(spark, odd))).localCheckpoint()
+    columns = ("window_minutes", "window_start", "window_end", "symbol")
+    once = aggregates.windows_from_panes(panes, [10, 60]).select(*columns, F.col("n") * 2, F.col("sum_close.whole") * 2)
+    twice = aggregates.windows_from_panes(panes.unionAll(panes), [10, 60]).select(*columns, "n", F.col("sum_close.whole") * 1)
+    assert once.count() == twice.count() > 0
+    assert once.exceptAll(twice).count() == 0
+
+
 def test_crossover_shuffles_panes_and_not_the_windows_that_hold_them(spark, odd):
     plan = _plan(trading.crossover_backtest(spark, odd))
     assert plan.count("Exchange") == 2 and plan.index("Generate explode") < plan.index("Exchange")
