@@ -14,6 +14,7 @@ from tickwise.operators.decoding import decode_ticks
 from tickwise.plans import models, trading, windows
 from tickwise.schemas import MESSAGE_SCHEMA
 from tickwise.sources.tables import read_messages
+from tickwise.streaming import jobs
 
 
 def land_ticks(spark, folder: str, ticks: list[tuple[str, float, float, float]]) -> None:
@@ -175,6 +176,14 @@ def test_repeated_panes_count_as_often_as_they_are_stored(spark, odd):
     assert once.exceptAll(twice).count() == 0
 
 
+def test_ticks_are_dealt_out_before_they_are_sorted_by_position(spark, odd):
+    """A task sorts a share set by the number of partitions, not all ticks of the files it reads."""
+    ticks = decode_ticks(read_messages(spark, odd))
+    plan = _plan(jobs.window_sums(ticks, measures=jobs.bar_measures()))
+    below = plan[plan.rindex("Sort [") :]
+    assert "SortAggregate" not in below and "Exchange hashpartitioning(symbol" in below
+
+
 def test_crossover_shuffles_panes_and_not_the_windows_that_hold_them(spark, odd):
     plan = _plan(trading.crossover_backtest(spark, odd))
     assert plan.count("Exchange") == 2 and plan.index("Generate explode") < plan.index("Exchange")
